@@ -42,7 +42,8 @@ def left_anti_join(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Target rows whose key equals no delta key.  Null target keys are kept; null delta keys
     remove nothing."""
     keys = delta.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
-    return target.join(keys, target[key] == keys["_k"], "left_anti")
+    return (target.alias("_t").join(keys, F.col(f"_t.{key}") == F.col("_k"), "left_anti")
+            .select(*[F.col(f"_t.`{c}`") for c in target.columns]))
 
 
 def left_join_cast_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

@@ -202,6 +202,13 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, table: str, root: str,
     return commit_snapshot(spark, table, root, path, batch_id)
 
 
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """Read a table as it is now, dropping any file listing this session cached before another
+    session (e.g. a streaming query's) repointed or rewrote it."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     """Read one published version, whichever version the table currently shows."""
     for v in read_versions(spark, root):

@@ -86,6 +86,16 @@ def replay_states(resolved: DataFrame, last_batch: int) -> DataFrame:
         *TARGET_COLUMNS, F.explode(F.sequence(F.col("batch_id"), until)).alias("snapshot_batch"))
 
 
+def advance_target(current: DataFrame, resolved: DataFrame, batches: list[int]) -> DataFrame:
+    """The target after each of ``batches`` (ascending, all after the batch ``current`` holds),
+    as (st_id, name, department_name, snapshot_batch): the current rows act as a batch just
+    before the first, and the closed form gives every intermediate target in one pass."""
+    start = F.lit(batches[0] - 1).cast("bigint")
+    rows = current.select(*TARGET_COLUMNS, start.alias("batch_id")).unionByName(
+        resolved.select(*TARGET_COLUMNS, "batch_id"))
+    return replay_states(rows, batches[-1]).where(F.col("snapshot_batch").isin(batches))
+
+
 def lost_updates(feed: DataFrame, departments: DataFrame) -> DataFrame:
     """Delta rows (batch >= 1, non-null id) that did not resolve although their key was already
     in the target, so the old target row stayed.  One row per (batch_id, st_id)."""

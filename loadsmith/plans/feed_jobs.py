@@ -157,21 +157,86 @@ def replay_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fp.replay_final(fp.resolve_departments(feed, dims, keep=("batch_id",)))
 
 
+def publish_states(spark: SparkSession, states: DataFrame, table: str, root: str,
+                   batches: list[int]) -> None:
+    """Write every intermediate target in one job, partitioned by the batch it holds, then log
+    one version per batch and point the table at the last."""
+    states_dir = f"{root}/states_{unique_suffix()}"
+    states.write.partitionBy("snapshot_batch").parquet(states_dir)
+    tables.commit_snapshots(spark, table, root,
+                            [(f"{states_dir}/snapshot_batch={b}", b) for b in batches])
+
+
+def apply_feed_batches(spark: SparkSession, rows: DataFrame, departments: DataFrame, table: str,
+                       root: str) -> list[int]:
+    """Apply the feed batches in ``rows`` that the versioned target has not applied yet, in
+    batch order, publishing one snapshot per batch.  Returns the batches applied.
+
+    Batches already in the version log are skipped, so replaying the same rows (after a restart)
+    changes nothing; a stopped run that committed its versions but did not repoint the table is
+    finished by the repoint.
+    """
+    versions = tables.read_versions(spark, root)
+    last = max((v["batch_id"] for v in versions if v["batch_id"] is not None), default=None)
+    present = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+    batches = [b for b in present if last is None or b > last]
+    if not batches:
+        tables.repoint_to_latest(spark, table, root)
+        return []
+    new_rows = rows.where(F.col("batch_id").isin(batches))
+    resolved = fp.resolve_departments(new_rows, departments, keep=("batch_id",))
+    current = tables.read_current(spark, table).select(*fp.TARGET_COLUMNS)
+    publish_states(spark, fp.advance_target(current, resolved, batches), table, root, batches)
+    return batches
+
+
 def replay_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the student target from the staged feed, publishing one snapshot per batch.
 
     All intermediate targets are written by one job, partitioned by the batch they hold; the
     version log then records each snapshot with its batch and the table is pointed at the last.
     """
+    root = f"{checkpoint_root(spark)}/student_target/{unique_suffix()}"
+    table = f"{fresh_database(spark, 'replay')}.student_target"
+    tables.create_external_table(spark, table, TARGET_DDL, f"{root}/empty")
+    apply_feed_batches(spark, _feed(spark, tables_dir), _departments(spark, tables_dir), table, root)
+    return tables.read_current(spark, table)
+
+
+def apply_batch_once(spark: SparkSession, rows: DataFrame, departments: DataFrame, table: str,
+                     root: str, batch_id: int) -> DataFrame:
+    """Apply one feed batch to the versioned target exactly once (see ``apply_feed_batches``);
+    a snapshot written by a stopped run but never committed is ignored."""
+    apply_feed_batches(spark, rows.where(F.col("batch_id") == batch_id), departments, table, root)
+    return tables.read_current(spark, table)
+
+
+def start_versioned_target(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Declare a student target in a new database and publish the resolved batch 0 as its
+    first version.  Returns (table, root)."""
     feed, dims = _feed(spark, tables_dir), _departments(spark, tables_dir)
-    resolved = fp.resolve_departments(feed, dims, keep=("batch_id",))
-    last = feed.agg(F.max("batch_id")).first()[0]
     root = f"{checkpoint_root(spark)}/student_target/{unique_suffix()}"
-    states_dir = f"{root}/replay_{unique_suffix()}"
-    fp.replay_states(resolved, last).write.partitionBy("snapshot_batch").parquet(states_dir)
-    db = fresh_database(spark, "replay")
-    table = f"{db}.student_target"
-    tables.create_external_table(spark, table, TARGET_DDL, f"{states_dir}/snapshot_batch=0")
-    tables.commit_snapshots(spark, table, root,
-                            [(f"{states_dir}/snapshot_batch={b}", b) for b in range(0, last + 1)])
+    table = f"{fresh_database(spark, 'target')}.student_target"
+    tables.create_external_table(spark, table, TARGET_DDL, f"{root}/empty")
+    base = fp.resolve_departments(feed.where(F.col("batch_id") == 0), dims)
+    tables.publish_snapshot(spark, base, table, root, batch_id=0)
+    return table, root
+
+
+def earlier_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version 1 (batch 0) of the student target, read after version 2 (batch 1) is current."""
+    table, root = start_versioned_target(spark, tables_dir)
+    apply_batch_once(spark, _feed(spark, tables_dir), _departments(spark, tables_dir), table, root, 1)
+    return tables.read_version(spark, root, 1).select(F.lit(1).alias("version"), *fp.TARGET_COLUMNS)
+
+
+def publish_two_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish batch 0, then batch 1, as versions of one table; the table shows batch 1."""
+    cols = ["st_id", "batch_id", "name", "department"]
+    root = f"{checkpoint_root(spark)}/published/{unique_suffix()}"
+    table = f"{fresh_database(spark, 'publish')}.feed_batch"
+    tables.create_external_table(spark, table, "st_id STRING, batch_id BIGINT, name STRING, "
+                                 "department BIGINT", f"{root}/empty")
+    for b in (0, 1):
+        tables.publish_snapshot(spark, _batch(spark, tables_dir, b, cols), table, root, batch_id=b)
     return spark.table(table)

@@ -224,6 +224,12 @@ def persist_suite(session: SparkSession, scripts: list[Script], current: str,
     return session.table(current)
 
 
+def deduplicate_table(spark: SparkSession, table: str, root: str) -> None:
+    """Rewrite a versioned table with one row per distinct row (nulls equal), as a new snapshot;
+    the old version stays readable."""
+    tables.publish_snapshot(spark, spark.table(table).distinct(), table, root)
+
+
 def tables_with_names(spark: SparkSession, named: dict[str, str]) -> DataFrame:
     """Rows of several tables with the same columns, tagged with a table_name."""
     return union_many([spark.table(t).select(F.lit(label).alias("table_name"), "*")
