@@ -140,33 +140,54 @@ def fit_segment_model(labeled: DataFrame) -> DataFrame:
     return union_many(models)
 
 
-def predict_segments(unlabeled: DataFrame, model: DataFrame) -> DataFrame:
-    """Attach the most specific model row whose features match (null features match null).
+def predict_segments(unlabeled: DataFrame, model: DataFrame, start_level: int = 0) -> DataFrame:
+    """Attach the most specific model row, from ``start_level`` on, whose features match (null
+    features match null).
 
     Each level's model is one row per feature combination seen in training, broadcast after a
     size check; the last level (no features) is a single code, read as a constant.
     """
     preds = unlabeled
     feature_levels = [f for f in SEGMENT_FEATURE_LEVELS if f]
-    for level, feats in enumerate(feature_levels):
+    used = [i for i in range(len(feature_levels)) if i >= start_level]
+    for level in used:
+        feats = feature_levels[level]
         m = model.where(F.col("level") == level).select(
             *[F.col(f).alias(f"_m{f}") for f in feats],
             F.col("code").alias(f"_code{level}"), F.col("support").alias(f"_sup{level}"))
         cond = [F.col(f).eqNullSafe(F.col(f"_m{f}")) for f in feats]
         preds = preds.join(joins.bounded_broadcast(m), cond, "left").drop(*[f"_m{f}" for f in feats])
     fallback = model.where(F.col("level") == len(feature_levels)).select("code", "support").first()
-    levels = range(len(feature_levels))
     fb_code = F.lit(fallback["code"] if fallback else None).cast("string")
     fb_support = F.lit(fallback["support"] if fallback else None).cast("bigint")
-    code = F.coalesce(*[F.col(f"_code{i}") for i in levels], fb_code)
-    support = F.coalesce(*[F.when(F.col(f"_code{i}").isNotNull(), F.col(f"_sup{i}")) for i in levels],
+    code = F.coalesce(*[F.col(f"_code{i}") for i in used], fb_code)
+    support = F.coalesce(*[F.when(F.col(f"_code{i}").isNotNull(), F.col(f"_sup{i}")) for i in used],
                          F.when(fb_code.isNotNull(), fb_support))
-    level = F.coalesce(*[F.when(F.col(f"_code{i}").isNotNull(), F.lit(i)) for i in levels],
+    level = F.coalesce(*[F.when(F.col(f"_code{i}").isNotNull(), F.lit(i)) for i in used],
                        F.when(fb_code.isNotNull(), F.lit(len(feature_levels))))
     return preds.select(*unlabeled.columns, code.alias("predicted_segment_code"),
                         support.alias("support"), level.alias("backoff_level"))
 
 
+def choose_start_level(labeled: DataFrame, folds: int = 5) -> int:
+    """The most specific level to start backing off from, picked by accuracy on a held-out fold
+    of the labeled customers (ties go to the coarser level).  Without signal in the features
+    this is the last level: the most frequent code overall."""
+    fold = F.abs(F.hash("cust_id", F.lit("segment-model"))) % folds
+    marked = labeled.withColumn("_fold", fold)
+    train, valid = marked.where(F.col("_fold") != 0), marked.where(F.col("_fold") == 0)
+    model = fit_segment_model(train)
+    feats = list(SEGMENT_FEATURE_LEVELS[0])
+    valid = valid.select("cust_id", *feats, F.col("segment_code").alias("_truth"))
+    hit = (F.col("predicted_segment_code") == F.col("_truth")).cast("double")
+    scores = union_many([
+        predict_segments(valid, model, level).agg(F.avg(hit).alias("accuracy"))
+        .select(F.lit(level).alias("level"), "accuracy")
+        for level in range(len(SEGMENT_FEATURE_LEVELS))]).collect()
+    best = max(scores, key=lambda r: ((r["accuracy"] or 0.0), r["level"]))
+    return best["level"]
+
+
 def with_segment_features(enriched_with_sources: DataFrame) -> DataFrame:
     return enriched_with_sources.withColumn("_rev", _norm("rev_profile"))
 
@@ -226,7 +247,7 @@ def segment_code_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The model is the most frequent code among customers with a known code that share the entity
     country, id type and revenue profile, backing off to fewer features when a combination was
-    never seen.  Output: cust_id, cust_id_type, rev_profile, predicted_segment_code, support
+    never seen.  How specific to start is chosen by accuracy on a held-out fold.  Output: cust_id, cust_id_type, rev_profile, predicted_segment_code, support
     (labeled customers behind the prediction) and backoff_level (0 = most specific).
     """
     enriched = with_segment_features(enrich_customers(*_sources(spark, tables_dir), keep_sources=True))
@@ -234,7 +255,7 @@ def segment_code_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     unlabeled = enriched.where(F.col("segment_code").isNull()).select(
         "cust_id", "cust_id_type", "rev_profile", *SEGMENT_FEATURE_LEVELS[0])
     model = fit_segment_model(labeled)
-    return predict_segments(unlabeled, model).select(
+    return predict_segments(unlabeled, model, choose_start_level(labeled)).select(
         "cust_id", "cust_id_type", "rev_profile", "predicted_segment_code", "support",
         "backoff_level")
 
