@@ -17,6 +17,16 @@ from pyspark.sql import types as T
 from loadsmith.config import unique_suffix
 
 
+def small_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A DataFrame of a few driver-side rows (version logs, statement checks), built from
+    literals inside the JVM so no Python worker is started."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -82,7 +92,7 @@ def insert_select(spark: SparkSession, source: str, target: str) -> None:
 def clear_table(spark: SparkSession, name: str) -> None:
     """Empty a table while keeping its definition, format and location: an insert-overwrite of
     no rows of the table's own schema."""
-    empty = spark.createDataFrame([], spark.table(name).schema)
+    empty = small_frame(spark, [], spark.table(name).schema)
     empty.write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
 
@@ -164,8 +174,7 @@ def commit_snapshot(spark: SparkSession, table: str, root: str, path: str,
     versions = read_versions(spark, root)
     version = (versions[-1]["version"] + 1) if versions else 1
     row = [(version, path, batch_id, dt.datetime.now(dt.timezone.utc))]
-    spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _version_log_path(root))
+    small_frame(spark, row, VERSION_LOG_SCHEMA).write.mode("append").parquet(_version_log_path(root))
     repoint_to_latest(spark, table, root)
     return version
 
@@ -178,8 +187,7 @@ def commit_snapshots(spark: SparkSession, table: str, root: str,
     first = (versions[-1]["version"] + 1) if versions else 1
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(first + i, path, batch_id, now) for i, (path, batch_id) in enumerate(snapshots)]
-    spark.createDataFrame(rows, VERSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _version_log_path(root))
+    small_frame(spark, rows, VERSION_LOG_SCHEMA).write.mode("append").parquet(_version_log_path(root))
     repoint_to_latest(spark, table, root)
     return first + len(rows) - 1
 

@@ -11,6 +11,7 @@ results are written once.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -71,6 +72,11 @@ def load_scripts(scripts: DataFrame, suite: str | None = None) -> list[Script]:
 _COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
 _QUERY_START = {"select", "with", "from", "values", "table", "("}
 _TEMP_VIEW = re.compile(r"^create\s+(or\s+replace\s+)?(global\s+)?temp(orary)?\s+view\b", re.I)
+_TEMP_VIEW_NAME = re.compile(
+    r"^create\s+(?:or\s+replace\s+)?(?:global\s+)?temp(?:orary)?\s+view\s+(?:if\s+not\s+exists\s+)?([\w`.]+)",
+    re.I)
+# Driver threads that parse and analyse independent scripts at the same time.
+ANALYSIS_THREADS = 8
 
 
 def _first_word(statement: str) -> str:
@@ -127,8 +133,7 @@ def run_suite(session: SparkSession, scripts: list[Script],
     raises ``SuiteError`` naming its script and no result is produced.
     """
     frames = []
-    for script in scripts:
-        df = script_union(session, script, schema)
+    for script, df in zip(scripts, _per_script(session, scripts, lambda s: script_union(session, s, schema))):
         if df is None:
             continue
         if tag_script_id:
@@ -138,10 +143,38 @@ def run_suite(session: SparkSession, scripts: list[Script],
         empty_schema = schema or T.StructType([])
         if tag_script_id:
             empty_schema = T.StructType([T.StructField("script_id", T.LongType())] + empty_schema.fields)
-        return session.createDataFrame([], empty_schema)
+        return tables.small_frame(session, [], empty_schema)
     return union_many(frames)
 
 
+def _view_names(script: Script) -> set[str]:
+    names = set()
+    for statement in script.statements:
+        m = _TEMP_VIEW_NAME.match(_COMMENTS.sub(" ", statement).strip())
+        if m:
+            names.add(m.group(1).strip("`").lower())
+    return names
+
+
+def _per_script(session: SparkSession, scripts: list[Script], work) -> list:
+    """``work(script)`` for every script, in script order.
+
+    Parsing and analysis happen on the driver, statement by statement; independent scripts are
+    analysed on a few threads at once.  Scripts that define temporary views of the same name
+    are taken one after another, as written, so each sees the view it defined.
+    """
+    seen: set[str] = set()
+    clash = False
+    for script in scripts:
+        names = _view_names(script)
+        clash = clash or bool(names & seen)
+        seen |= names
+    if clash or len(scripts) < 2:
+        return [work(s) for s in scripts]
+    with ThreadPoolExecutor(max_workers=ANALYSIS_THREADS) as pool:
+        return list(pool.map(work, scripts))
+
+
 def named_results(session: SparkSession, scripts: list[Script]) -> dict[str, list[DataFrame]]:
     """Each script's query results kept apart under the script's name; schemas may differ."""
     return {s.name: [df for _, df in script_results(session, s)] for s in scripts}
@@ -153,14 +186,16 @@ def named_result_counts(session: SparkSession, scripts: list[Script]) -> DataFra
     The counts of all statements are one union of aggregates, so one job computes them all.
     """
     frames = []
-    for script in scripts:
-        for no, df in script_results(session, script):
+    for script, results in zip(scripts, _per_script(session, scripts,
+                                                    lambda s: script_results(session, s))):
+        for no, df in results:
             frames.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(script.name).alias("script"), F.lit(no).cast("int").alias("statement_no"),
                 F.lit(len(df.columns)).cast("int").alias("result_columns"), "row_count"))
     if not frames:
-        return session.createDataFrame(
-            [], "script string, statement_no int, result_columns int, row_count bigint")
+        return tables.small_frame(session, [], T.StructType([
+            T.StructField("script", T.StringType()), T.StructField("statement_no", T.IntegerType()),
+            T.StructField("result_columns", T.IntegerType()), T.StructField("row_count", T.LongType())]))
     return union_many(frames)
 
 
@@ -186,13 +221,14 @@ def analyse_statement(session: SparkSession, statement: str) -> tuple[bool, int
 
 def dry_run(session: SparkSession, scripts: list[Script]) -> DataFrame:
     """One row per statement of every script: script_id, statement_no, valid, result_columns."""
-    rows = []
-    for script in scripts:
-        for no, statement in enumerate(script.statements, start=1):
-            valid, ncols = analyse_statement(session, statement)
-            rows.append((script.script_id, no, valid, ncols))
-    return session.createDataFrame(
-        rows, "script_id bigint, statement_no int, valid boolean, result_columns int")
+    def analyse(script: Script) -> list[tuple]:
+        return [(script.script_id, no, *analyse_statement(session, statement))
+                for no, statement in enumerate(script.statements, start=1)]
+
+    rows = [row for per_script in _per_script(session, scripts, analyse) for row in per_script]
+    return tables.small_frame(session, rows, T.StructType([
+        T.StructField("script_id", T.LongType()), T.StructField("statement_no", T.IntegerType()),
+        T.StructField("valid", T.BooleanType()), T.StructField("result_columns", T.IntegerType())]))
 
 
 def check_suite(session: SparkSession, scripts: list[Script]) -> None:

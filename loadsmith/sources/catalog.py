@@ -18,5 +18,9 @@ def sql_over_view(df: DataFrame, view: str, query: str) -> DataFrame:
 
 def inline_relation(spark: SparkSession, values: list, column: str = "value",
                     dtype: str = "int") -> DataFrame:
-    """A one-column relation made from literal values."""
-    return spark.createDataFrame([(v,) for v in values], f"{column} {dtype}")
+    """A one-column relation made from literal values (built inside the JVM)."""
+    from pyspark.sql import types as T
+
+    from loadsmith.operators.tables import small_frame
+    schema = T.StructType([T.StructField(column, T._parse_datatype_string(dtype))])
+    return small_frame(spark, [(v,) for v in values], schema)
