@@ -40,10 +40,17 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 
 def left_anti_join(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Target rows whose key equals no delta key.  Null target keys are kept; null delta keys
-    remove nothing."""
-    keys = delta.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
-    return (target.alias("_t").join(keys, F.col(f"_t.{key}") == F.col("_k"), "left_anti")
+    remove nothing.
+
+    Null-key target rows bypass the join (they can never match), so however many there are they
+    do not pile up in the one shuffle partition that null keys hash to; the delta's keys are
+    deduplicated map-side before they are shuffled.
+    """
+    keys = delta.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    t = F.col(f"_t.{key}")
+    kept = (target.alias("_t").where(t.isNotNull()).join(keys, t == F.col("_k"), "left_anti")
             .select(*[F.col(f"_t.`{c}`") for c in target.columns]))
+    return kept.unionByName(target.where(F.col(key).isNull()))
 
 
 def left_join_cast_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

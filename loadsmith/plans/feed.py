@@ -70,8 +70,13 @@ def replay_with_validity(resolved: DataFrame) -> DataFrame:
     """
     kb = _key_batches(resolved).select(F.col("st_id").alias("_k"), F.col("batch_id").alias("_b"),
                                        F.col("next_batch").alias("valid_until"))
-    return (resolved.join(kb, (resolved["st_id"] == kb["_k"]) & (resolved["batch_id"] == kb["_b"]),
-                          "left").drop("_k", "_b"))
+    r = resolved.alias("_r")
+    keyed = (r.where(F.col("_r.st_id").isNotNull())
+             .join(kb, (F.col("_r.st_id") == F.col("_k")) & (F.col("_r.batch_id") == F.col("_b")), "left")
+             .drop("_k", "_b"))
+    # Null keys are never replaced; they skip the join instead of crowding one partition.
+    unkeyed = resolved.where(F.col("st_id").isNull()).withColumn("valid_until", F.lit(None).cast("bigint"))
+    return keyed.unionByName(unkeyed)
 
 
 def replay_final(resolved: DataFrame) -> DataFrame:
@@ -258,6 +263,18 @@ def student_history(feed: DataFrame) -> DataFrame:
                          ["name", "department", "email"])
 
 
+def history_after_load(history: DataFrame, records_so_far: DataFrame, load_rows: DataFrame) -> DataFrame:
+    """The type-2 history after one more load: versions of students the load does not touch are
+    kept as they are; every touched student's versions are rebuilt from all its records so far,
+    which closes the version a change ends, opens the new one, and slots late records in place.
+
+    The touched ids are broadcast only when proven small; otherwise both joins shuffle."""
+    keys = bounded_broadcast(load_rows.where(F.col("st_id").isNotNull()).select("st_id").distinct())
+    touched = records_so_far.join(keys, "st_id", "left_semi")
+    kept = history.join(keys, "st_id", "left_anti")
+    return kept.unionByName(student_history(touched))
+
+
 def batch_upsert(target: DataFrame, feed_batch: DataFrame, departments: DataFrame) -> DataFrame:
     """One incremental step: resolve a batch and merge it into the target by st_id."""
     return upsert_by_key(target, resolve_departments(feed_batch, departments), "st_id")

@@ -138,17 +138,29 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(spark.table(f"{db}.quarantine").withColumn("is_valid", F.lit(False))))
 
 
+HISTORY_DDL = ("st_id STRING, version_no INT, name STRING, department BIGINT, email STRING, "
+               "valid_from TIMESTAMP, valid_to TIMESTAMP, is_current BOOLEAN")
+
+
 def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 history of every student, written as a table and read back."""
-    history = fp.student_history(_feed(spark, tables_dir))
+    """Type-2 history of every student, kept as a versioned table.
+
+    The batches before the last are loaded as one backfill (the whole history in one job); the
+    last batch is then applied as an ordinary load, which closes and opens the versions of the
+    students it touches.  Both are published as snapshots of the history table.
+    """
+    feed = _feed(spark, tables_dir)
+    last = feed.agg(F.max("batch_id")).first()[0]
     db = fresh_database(spark, "history")
+    table = f"{db}.student_history"
     root = f"{checkpoint_root(spark)}/student_history/{unique_suffix()}"
-    tables.create_external_table(
-        spark, f"{db}.student_history",
-        "st_id STRING, version_no INT, name STRING, department BIGINT, email STRING, "
-        "valid_from TIMESTAMP, valid_to TIMESTAMP, is_current BOOLEAN", f"{root}/empty")
-    tables.publish_snapshot(spark, history, f"{db}.student_history", root)
-    return spark.table(f"{db}.student_history")
+    tables.create_external_table(spark, table, HISTORY_DDL, f"{root}/empty")
+    earlier = feed.where(F.col("batch_id") < last)
+    tables.publish_snapshot(spark, fp.student_history(earlier), table, root, batch_id=last - 1)
+    after = fp.history_after_load(tables.read_current(spark, table), feed,
+                                  feed.where(F.col("batch_id") == last))
+    tables.publish_snapshot(spark, after, table, root, batch_id=last)
+    return tables.read_current(spark, table)
 
 
 def replay_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
