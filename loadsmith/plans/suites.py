@@ -69,6 +69,16 @@ def load_scripts(scripts: DataFrame, suite: str | None = None) -> list[Script]:
             for r in sorted(rows, key=lambda r: r["file_name"])]
 
 
+def scripts_from_folder(spark: SparkSession, path: str, suite_name: str | None = None) -> DataFrame:
+    """Script files under ``path`` as suite_scripts rows (script_id, suite_name, file_name,
+    script_text); the id is a hash of the file name, so it is stable across runs."""
+    from loadsmith.sources.text import whole_file_scan
+    files = whole_file_scan(spark, path)
+    return files.select(F.xxhash64("file_name").alias("script_id"),
+                        F.lit(suite_name).cast("string").alias("suite_name"),
+                        "file_name", F.col("content").alias("script_text"))
+
+
 _COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
 _QUERY_START = {"select", "with", "from", "values", "table", "("}
 _TEMP_VIEW = re.compile(r"^create\s+(or\s+replace\s+)?(global\s+)?temp(orary)?\s+view\b", re.I)
@@ -341,10 +351,15 @@ def flaky_cases(results: DataFrame) -> DataFrame:
             .where((F.col("pass_runs") > 0) & (F.col("fail_runs") > 0)))
 
 
-def split_by_month(results: DataFrame, time_col: str = "run_time", tz: str = "UTC") -> list[DataFrame]:
-    """Twelve relations, one per calendar month of ``time_col`` in time zone ``tz``."""
-    local = F.from_utc_timestamp(F.col(time_col), tz)
-    return [results.where(F.month(local) == m) for m in range(1, 13)]
+def split_by_month(results: DataFrame, session_zone: str, time_col: str = "run_time",
+                   zone: str = "UTC") -> list[DataFrame]:
+    """Twelve relations, one per calendar month of ``time_col`` in time zone ``zone``.
+
+    ``month()`` reads a timestamp in the session's zone, so the instant is first shifted to the
+    wall clock of ``zone`` as seen from ``session_zone``.
+    """
+    wall_clock = F.from_utc_timestamp(F.to_utc_timestamp(F.col(time_col), session_zone), zone)
+    return [results.where(F.month(wall_clock) == m) for m in range(1, 13)]
 
 
 # ---- jobs over the warehouse tables -------------------------------------------------------------
@@ -414,7 +429,7 @@ def results_and_monthly_history(spark: SparkSession, tables_dir: str) -> DataFra
     from loadsmith.sources.warehouse import read_table
     frames = [read_table(spark, tables_dir, "suite_results")]
     frames += split_by_month(read_table(spark, tables_dir, "suite_history"),
-                             tz=spark.conf.get("spark.sql.session.timeZone"))
+                             spark.conf.get("spark.sql.session.timeZone"))
     return union_many(frames)
 
 

@@ -216,3 +216,34 @@ def test_versioned_cycle_rerun_neither_loses_nor_doubles(spark, sf001, tmp_path)
                                        names["history"], roots["history"])
     assert tables.read_current(spark, names["history"]).count() == expected_history
     assert tables.read_current(spark, names["current"]).count() == suites.run_suite(session, scripts).count()
+
+
+def test_month_split_uses_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+    # 2026-01-31 23:30 UTC is February in Tokyo and January in UTC.
+    df = spark.createDataFrame([(dt.datetime(2026, 1, 31, 23, 30, tzinfo=dt.timezone.utc),)], "run_time timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            counts = [part.count() for part in suites.split_by_month(df, session_zone)]
+            assert counts[0] == 1 and sum(counts) == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_a_folder_of_scripts_runs_like_the_table(spark, sf001, tmp_path):
+    folder = tmp_path / "sqls"
+    folder.mkdir()
+    # Made-up check scripts for the test.
+    (folder / "a.sql").write_text(
+        "select 'T1' as test_case_id, 's' as test_scenario, count(*) as records_count, '0' as expected_result,"
+        " 'PASS' as test_result, current_timestamp() as run_time from departments;\n")
+    (folder / "b.sql").write_text(
+        "create or replace temp view only_b as select * from departments where dept_id = 1;\n"
+        "select 'T2', 's', cast(count(*) as int), '1', 'PASS', current_timestamp() from only_b;")
+    scripts = suites.load_scripts(suites.scripts_from_folder(spark, str(folder), "adhoc"))
+    assert [s.name for s in scripts] == ["a", "b"]
+    out = suites.run_suite(_session(spark, sf001), scripts).collect()
+    assert sorted(r["test_case_id"] for r in out) == ["T1", "T2"]
+    assert {r["records_count"] for r in out if r["test_case_id"] == "T1"} == {64}
