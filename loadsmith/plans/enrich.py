@@ -176,7 +176,7 @@ def choose_start_level(labeled: DataFrame, folds: int = 5) -> int:
     fold = F.abs(F.hash("cust_id", F.lit("segment-model"))) % folds
     marked = labeled.withColumn("_fold", fold)
     train, valid = marked.where(F.col("_fold") != 0), marked.where(F.col("_fold") == 0)
-    model = fit_segment_model(train)
+    model = fit_segment_model(train).checkpoint()
     feats = list(SEGMENT_FEATURE_LEVELS[0])
     valid = valid.select("cust_id", *feats, F.col("segment_code").alias("_truth"))
     hit = (F.col("predicted_segment_code") == F.col("_truth")).cast("double")
@@ -250,11 +250,13 @@ def segment_code_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     never seen.  How specific to start is chosen by accuracy on a held-out fold.  Output: cust_id, cust_id_type, rev_profile, predicted_segment_code, support
     (labeled customers behind the prediction) and backoff_level (0 = most specific).
     """
-    enriched = with_segment_features(enrich_customers(*_sources(spark, tables_dir), keep_sources=True))
+    checkpoint_root(spark)
+    # Written once to the checkpoint folder: the model selection and the fit read it several times.
+    enriched = with_segment_features(enrich_customers(*_sources(spark, tables_dir), keep_sources=True)).select(
+        "cust_id", "cust_id_type", "rev_profile", "segment_code", *SEGMENT_FEATURE_LEVELS[0]).checkpoint()
     labeled = enriched.where(F.col("segment_code").isNotNull())
-    unlabeled = enriched.where(F.col("segment_code").isNull()).select(
-        "cust_id", "cust_id_type", "rev_profile", *SEGMENT_FEATURE_LEVELS[0])
-    model = fit_segment_model(labeled)
+    unlabeled = enriched.where(F.col("segment_code").isNull()).drop("segment_code")
+    model = fit_segment_model(labeled).checkpoint()
     return predict_segments(unlabeled, model, choose_start_level(labeled)).select(
         "cust_id", "cust_id_type", "rev_profile", "predicted_segment_code", "support",
         "backoff_level")

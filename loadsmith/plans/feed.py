@@ -18,8 +18,6 @@ from loadsmith.operators.joins import bounded_broadcast, lookup_join
 from loadsmith.operators.merge import newest_per_key, type2_history, upsert_by_key
 
 TARGET_COLUMNS = ("st_id", "name", "department_name")
-FEED_SCALARS = ("st_id", "batch_id", "file_name", "received_at", "updated_at", "name",
-                "department", "email")
 # A valid student id: "st" and ten digits, exactly.
 STUDENT_ID_PATTERN = r"^st[0-9]{10}$"
 
