@@ -195,9 +195,14 @@ def apply_feed_batches(spark: SparkSession, rows: DataFrame, departments: DataFr
     if not batches:
         tables.repoint_to_latest(spark, table, root)
         return []
+    current = tables.read_current(spark, table).select(*fp.TARGET_COLUMNS)
+    if len(batches) == 1:
+        # One batch: a plain upsert (anti join + union) is the cheapest plan.
+        merged = fp.batch_upsert(current, rows.where(F.col("batch_id") == batches[0]), departments)
+        tables.publish_snapshot(spark, merged, table, root, batch_id=batches[0])
+        return batches
     new_rows = rows.where(F.col("batch_id").isin(batches))
     resolved = fp.resolve_departments(new_rows, departments, keep=("batch_id",))
-    current = tables.read_current(spark, table).select(*fp.TARGET_COLUMNS)
     publish_states(spark, fp.advance_target(current, resolved, batches), table, root, batches)
     return batches
 

@@ -121,8 +121,9 @@ def _conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
         return df
     if len(df.columns) != len(schema.fields):
         raise SuiteError(f"a check returns {len(df.columns)} columns, expected {len(schema.fields)}")
-    return df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name)
-                       for c, f in zip(df.columns, schema.fields)])
+    by_position = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])  # names may repeat
+    return by_position.select(*[F.col(f"_c{i}").cast(f.dataType).alias(f.name)
+                                for i, f in enumerate(schema.fields)])
 
 
 def script_union(session: SparkSession, script: Script,
