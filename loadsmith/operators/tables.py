@@ -130,12 +130,17 @@ def archive_and_reset(spark: SparkSession, current: str, history: str) -> None:
 
 
 # Version log kept next to a published table's snapshots: one row per published version.
+# kind 'folder' (or null): the version is the whole folder at ``path``.  kind 'segments': the
+# version is read from a folder partitioned by valid_until, with a batch_id column, as the rows
+# loaded up to ``batch_id`` and not yet replaced after it, so intermediate versions share rows.
 VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType()),
     T.StructField("path", T.StringType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("published_at", T.TimestampType()),
+    T.StructField("kind", T.StringType()),
 ])
+SEGMENTS = "segments"
 
 
 def _version_log_path(root: str) -> str:
@@ -173,20 +178,22 @@ def commit_snapshot(spark: SparkSession, table: str, root: str, path: str,
     """
     versions = read_versions(spark, root)
     version = (versions[-1]["version"] + 1) if versions else 1
-    row = [(version, path, batch_id, dt.datetime.now(dt.timezone.utc))]
+    row = [(version, path, batch_id, dt.datetime.now(dt.timezone.utc), "folder")]
     small_frame(spark, row, VERSION_LOG_SCHEMA).write.mode("append").parquet(_version_log_path(root))
     repoint_to_latest(spark, table, root)
     return version
 
 
 def commit_snapshots(spark: SparkSession, table: str, root: str,
-                     snapshots: list[tuple[str, int | None]]) -> int:
-    """Record several already-written folders as consecutive versions in one log write, then
-    point ``table`` at the last of them.  Returns the last version number."""
+                     snapshots: list[tuple[str, int | None, str]]) -> int:
+    """Record several already-written versions (path, batch_id, kind) as consecutive versions in
+    one log write, then point ``table`` at the newest whole folder.  Returns the last version
+    number."""
     versions = read_versions(spark, root)
     first = (versions[-1]["version"] + 1) if versions else 1
     now = dt.datetime.now(dt.timezone.utc)
-    rows = [(first + i, path, batch_id, now) for i, (path, batch_id) in enumerate(snapshots)]
+    rows = [(first + i, path, batch_id, now, kind)
+            for i, (path, batch_id, kind) in enumerate(snapshots)]
     small_frame(spark, rows, VERSION_LOG_SCHEMA).write.mode("append").parquet(_version_log_path(root))
     repoint_to_latest(spark, table, root)
     return first + len(rows) - 1
@@ -194,9 +201,9 @@ def commit_snapshots(spark: SparkSession, table: str, root: str,
 
 def repoint_to_latest(spark: SparkSession, table: str, root: str) -> None:
     """Point ``table`` at the newest logged version (idempotent)."""
-    versions = read_versions(spark, root)
-    if versions:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(versions[-1]['path'])}")
+    folders = [v for v in read_versions(spark, root) if v["kind"] != SEGMENTS]
+    if folders:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(folders[-1]['path'])}")
         spark.catalog.refreshTable(table)
 
 
@@ -221,5 +228,16 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     """Read one published version, whichever version the table currently shows."""
     for v in read_versions(spark, root):
         if v["version"] == version:
+            if v["kind"] == SEGMENTS:
+                return read_segments(spark, v["path"], v["batch_id"])
             return spark.read.parquet(v["path"])
     raise ValueError(f"version {version} was never published under {root}")
+
+
+def read_segments(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The rows valid after ``batch_id`` in a folder partitioned by valid_until: loaded at or
+    before it and not replaced by then.  Partition pruning skips the folders of rows replaced
+    earlier; the batch_id filter is pushed into the Parquet scan."""
+    seg = spark.read.parquet(path)
+    alive = (F.col("batch_id") <= batch_id) & (F.col("valid_until").isNull() | (F.col("valid_until") > batch_id))
+    return seg.where(alive).drop("batch_id", "valid_until")

@@ -89,14 +89,14 @@ def replay_states(resolved: DataFrame, last_batch: int) -> DataFrame:
         *TARGET_COLUMNS, F.explode(F.sequence(F.col("batch_id"), until)).alias("snapshot_batch"))
 
 
-def advance_target(current: DataFrame, resolved: DataFrame, batches: list[int]) -> DataFrame:
-    """The target after each of ``batches`` (ascending, all after the batch ``current`` holds),
-    as (st_id, name, department_name, snapshot_batch): the current rows act as a batch just
-    before the first, and the closed form gives every intermediate target in one pass."""
-    start = F.lit(batches[0] - 1).cast("bigint")
+def advance_validity(current: DataFrame, resolved: DataFrame, first_batch: int) -> DataFrame:
+    """Rows of the current target (acting as a batch just before ``first_batch``) and of newly
+    resolved batches, each with the batch that replaces it (``valid_until``, null when none
+    does): every intermediate target follows from these rows without copying them."""
+    start = F.lit(first_batch - 1).cast("bigint")
     rows = current.select(*TARGET_COLUMNS, start.alias("batch_id")).unionByName(
         resolved.select(*TARGET_COLUMNS, "batch_id"))
-    return replay_states(rows, batches[-1]).where(F.col("snapshot_batch").isin(batches))
+    return replay_with_validity(rows)
 
 
 def lost_updates(feed: DataFrame, departments: DataFrame) -> DataFrame:

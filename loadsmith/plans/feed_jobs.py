@@ -169,14 +169,25 @@ def replay_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fp.replay_final(fp.resolve_departments(feed, dims, keep=("batch_id",)))
 
 
-def publish_states(spark: SparkSession, states: DataFrame, table: str, root: str,
-                   batches: list[int]) -> None:
-    """Write every intermediate target in one job, partitioned by the batch it holds, then log
-    one version per batch and point the table at the last."""
-    states_dir = f"{root}/states_{unique_suffix()}"
-    states.write.partitionBy("snapshot_batch").parquet(states_dir)
+def publish_batches(spark: SparkSession, validity: DataFrame, table: str, root: str,
+                    batches: list[int]) -> None:
+    """Publish one version per batch from validity-stamped rows.
+
+    Every row is written once, into a folder partitioned by ``valid_until`` and sorted by
+    ``batch_id`` inside each file (so Parquet statistics skip row groups of later batches); the
+    versions of all batches but the last are logged as reads of that folder.  The last version
+    is also written as a whole folder and the table is pointed at it.  The rebalance hint lets
+    adaptive execution split a large partition value over several tasks and merge small ones,
+    so each task writes few, reasonably sized files.
+    """
+    segments = f"{root}/segments_{unique_suffix()}"
+    (validity.hint("rebalance", "valid_until").sortWithinPartitions("valid_until", "batch_id")
+     .write.partitionBy("valid_until").parquet(segments))
+    last = batches[-1]
+    final = tables.stage_snapshot(tables.read_segments(spark, segments, last), root, label=f"b{last}")
     tables.commit_snapshots(spark, table, root,
-                            [(f"{states_dir}/snapshot_batch={b}", b) for b in batches])
+                            [(segments, b, tables.SEGMENTS) for b in batches[:-1]]
+                            + [(final, last, "folder")])
 
 
 def apply_feed_batches(spark: SparkSession, rows: DataFrame, departments: DataFrame, table: str,
@@ -203,19 +214,26 @@ def apply_feed_batches(spark: SparkSession, rows: DataFrame, departments: DataFr
         return batches
     new_rows = rows.where(F.col("batch_id").isin(batches))
     resolved = fp.resolve_departments(new_rows, departments, keep=("batch_id",))
-    publish_states(spark, fp.advance_target(current, resolved, batches), table, root, batches)
+    publish_batches(spark, fp.advance_validity(current, resolved, batches[0]), table, root, batches)
     return batches
 
 
 def replay_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the student target from the staged feed, publishing one snapshot per batch.
-
-    All intermediate targets are written by one job, partitioned by the batch they hold; the
-    version log then records each snapshot with its batch and the table is pointed at the last.
-    """
+    """Rebuild the student target from the staged feed, publishing one snapshot per batch, into
+    a new table (see ``replay_into``)."""
     root = f"{checkpoint_root(spark)}/student_target/{unique_suffix()}"
     table = f"{fresh_database(spark, 'replay')}.student_target"
-    tables.create_external_table(spark, table, TARGET_DDL, f"{root}/empty")
+    return replay_into(spark, tables_dir, table, root)
+
+
+def replay_into(spark: SparkSession, tables_dir: str, table: str, root: str) -> DataFrame:
+    """Declare ``table`` over versions kept under ``root`` and apply every feed batch to it.
+
+    Every resolved row is written once with the batch that replaces it; each batch's version is
+    logged (intermediate versions are read from those rows), the last one is also written whole,
+    and the table is pointed at it.
+    """
+    tables.create_external_table(spark, table, TARGET_DDL, f"{root}/empty", if_not_exists=True)
     apply_feed_batches(spark, _feed(spark, tables_dir), _departments(spark, tables_dir), table, root)
     return tables.read_current(spark, table)
 
