@@ -65,58 +65,61 @@ def type2_history(rows: DataFrame, key: str, time_col: str, order: list[str],
     Output: key, version_no (from 1), attributes, valid_from (first record's ``time_col``),
     valid_to (next version's valid_from, null for the last) and is_current.
 
-    The ordered scan is split by (key, time bucket): lags inside a bucket run in parallel, and
-    each bucket's first record looks back to the previous bucket's last record through a window
-    over per-bucket summaries, which is small even for a key with millions of records.
+    The ordered scan is split by (key, time bucket), so one key's records spread over many
+    tasks.  Inside a bucket a lag finds the changes; one aggregation per bucket keeps its first
+    and last record and its changes; a window over those few summaries per key decides whether
+    each bucket's first record opens a version (it differs from the previous bucket's last),
+    numbers the versions and finds where the next one starts.  Only the summaries are shuffled
+    a second time.
     """
-    ordering = [F.col(c).asc_nulls_first() for c in order]
+    ordering = F.col("_ord").asc()
     r = (rows.where(F.col(key).isNotNull())
          .withColumn("_bucket", F.floor(F.unix_seconds(F.col(time_col)) / bucket_seconds))
          .withColumn("_attrs", F.struct(*[F.col(a) for a in attributes]))
          .withColumn("_ord", F.struct(*[F.col(c) for c in order])))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*ordering)
-    r = r.withColumn("_prev", F.lag("_attrs").over(in_bucket))
-
-    # Last record of each bucket, and the previous non-empty bucket's last record.
-    bucket_last = (r.groupBy(key, "_bucket")
-                   .agg(F.max_by("_attrs", "_ord").alias("_last")))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(ordering)
+    prev = F.lag("_attrs").over(in_bucket)
+    changed = _null_safe_equal([prev.getField(a) for a in attributes],
+                               [F.col("_attrs").getField(a) for a in attributes])
+    r = r.withColumn("_first", prev.isNull()).withColumn("_change", prev.isNotNull() & ~changed)
+
+    change_ord = F.when(F.col("_change"), F.col("_ord"))
+    summary = r.groupBy(key, "_bucket").agg(
+        F.min_by("_attrs", "_ord").alias("_first_attrs"),
+        F.max_by("_attrs", "_ord").alias("_last_attrs"),
+        F.min_by(F.col(time_col), "_ord").alias("_first_time"),
+        F.count(F.when(F.col("_change"), 1)).alias("_changes"),
+        F.min_by(F.when(F.col("_change"), F.col(time_col)), change_ord).alias("_first_change_time"))
     by_bucket = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_first())
-    bucket_last = bucket_last.withColumn("_prev_bucket_last", F.lag("_last").over(by_bucket))
-
-    prev_last = bucket_last.select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"),
-                                   "_prev_bucket_last")
-    r = (r.join(prev_last, (F.col(key) == F.col("_k")) & F.col("_bucket").eqNullSafe(F.col("_b")))
-         .drop("_k", "_b"))
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
-    same = _null_safe_equal([prev.getField(a) for a in attributes],
-                            [F.col("_attrs").getField(a) for a in attributes])
-    starts = r.where(prev.isNull() | ~same).select(key, "_bucket", "_ord", *attributes,
-                                                    F.col(time_col).alias("valid_from"))
-
-    # Number versions: starts before this bucket (running sum over bucket summaries) plus the
-    # position inside the bucket.  valid_to: next start in the bucket, else the first start of
-    # the next bucket that has one.
-    per_bucket = (starts.groupBy(key, "_bucket")
-                  .agg(F.count(F.lit(1)).alias("_n"),
-                       F.min_by("valid_from", "_ord").alias("_first_from")))
-    running = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_first())
-    per_bucket = (per_bucket
-                  .withColumn("_before", F.coalesce(F.sum("_n").over(
-                      running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                  .withColumn("_next_first", F.lead("_first_from").over(running))
-                  .withColumn("_total", F.sum("_n").over(Window.partitionBy(key))))
-    start_order = Window.partitionBy(key, "_bucket").orderBy(F.col("_ord").asc())
+    prev_last = F.lag("_last_attrs").over(by_bucket)
+    continues = _null_safe_equal([prev_last.getField(a) for a in attributes],
+                                 [F.col("_first_attrs").getField(a) for a in attributes])
+    summary = (summary
+               .withColumn("_opens", prev_last.isNull() | ~continues)
+               .withColumn("_n", F.col("_changes") + F.col("_opens").cast("long"))
+               .withColumn("_start_time", F.when(F.col("_opens"), F.col("_first_time"))
+                           .otherwise(F.col("_first_change_time"))))
+    later = by_bucket.rowsBetween(1, Window.unboundedFollowing)
+    summary = (summary
+               .withColumn("_before", F.coalesce(F.sum("_n").over(
+                   by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_next_first", F.first(F.when(F.col("_n") > 0, F.col("_start_time")),
+                                                  ignorenulls=True).over(later))
+               .withColumn("_total", F.sum("_n").over(Window.partitionBy(key)))
+               .select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"), "_opens", "_n",
+                       "_before", "_next_first", "_total"))
+
+    joined = r.join(summary, (F.col(key) == F.col("_k")) & F.col("_bucket").eqNullSafe(F.col("_b")))
+    starts = joined.where(F.col("_change") | (F.col("_first") & F.col("_opens")))
+    start_order = Window.partitionBy(key, "_bucket").orderBy(ordering)
     starts = (starts.withColumn("_rn", F.row_number().over(start_order))
-              .withColumn("_next_in_bucket", F.lead("valid_from").over(start_order)))
-    summary = per_bucket.select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"), "_n",
-                                "_before", "_next_first", "_total")
-    out = starts.join(summary, (F.col(key) == F.col("_k")) & F.col("_bucket").eqNullSafe(F.col("_b")))
+              .withColumn("_next_in_bucket", F.lead(time_col).over(start_order)))
     version_no = (F.col("_before") + F.col("_rn")).cast("int")
-    return out.select(
+    return starts.select(
         key,
         version_no.alias("version_no"),
         *attributes,
-        "valid_from",
+        F.col(time_col).alias("valid_from"),
         F.when(F.col("_rn") == F.col("_n"), F.col("_next_first"))
          .otherwise(F.col("_next_in_bucket")).alias("valid_to"),
         (version_no == F.col("_total")).alias("is_current"),

@@ -148,3 +148,36 @@ def test_newest_per_key_breaks_ties_by_batch_then_text(spark):
     out = merge.newest_per_key(df, "st_id", "updated_at", ["batch_id", "name"],
                                ["st_id", "batch_id", "name"])
     assert rows(out) == sorted([("j", 0, None), ("k", 1, "z")], key=repr)
+
+
+def _python_history(records):
+    """Versions by walking each key's records in order: the brute-force type-2 history."""
+    out = []
+    by_key = {}
+    for r in records:
+        by_key.setdefault(r[0], []).append(r)
+    for k, rs in by_key.items():
+        rs.sort(key=lambda r: (r[1] is not None, r[1], r[2]))
+        versions = []
+        for r in rs:
+            if not versions or versions[-1][1] != r[2]:
+                versions.append((r[1], r[2]))
+        for i, (t, v) in enumerate(versions):
+            nxt = versions[i + 1][0] if i + 1 < len(versions) else None
+            out.append((k, i + 1, v, t, nxt, i + 1 == len(versions)))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 86_400])
+def test_type2_history_matches_a_walk_over_each_key(spark, bucket_seconds):
+    import datetime as dt
+    t0 = dt.datetime(2026, 1, 1)
+    # Made-up records: repeats across bucket edges, a late record, a null time, null values.
+    records = [("k", t0 + dt.timedelta(seconds=s), v) for s, v in
+               [(0, "a"), (1, "a"), (2, "b"), (65, "b"), (66, None), (3600, None), (30, "c"), (90000, "a")]]
+    records += [("j", None, "x"), ("j", t0, "x"), ("j", t0 + dt.timedelta(seconds=5), "y"), (None, t0, "z")]
+    df = spark.createDataFrame(records, "k string, t timestamp, v string")
+    out = merge.type2_history(df, "k", "t", ["t", "v"], ["v"], bucket_seconds=bucket_seconds)
+    got = sorted((tuple(r) for r in out.select("k", "version_no", "v", "valid_from", "valid_to",
+                                               "is_current").collect()), key=repr)
+    assert got == _python_history([r for r in records if r[0] is not None])
