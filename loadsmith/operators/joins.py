@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from loadsmith.functions.scalar import cast_to_string
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
+# Largest lookup side broadcast to every task: rows, and bytes as serialised JSON text.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
@@ -22,9 +23,21 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+def proven_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                 max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows taking at most ``max_bytes`` (measured as
+    JSON text).  One small job that reads no more than ``max_rows + 1`` rows."""
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))),
+                      F.lit(0))
+    rows, nbytes = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and nbytes <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it is proven small, else ``df`` unchanged (the join then
+    shuffles, and adaptive execution may still broadcast it from runtime sizes)."""
+    return F.broadcast(df) if proven_small(df, max_rows, max_bytes) else df
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -58,6 +58,9 @@ def test_lookup_join_broadcasts_a_small_dimension(spark):
 def test_bounded_broadcast_refuses_a_large_side(spark):
     big = spark.range(50)
     assert joins.bounded_broadcast(big, max_rows=10) is big
+    wide = spark.range(5).select(F.repeat(F.lit("x"), 1000).alias("s"))
+    assert joins.bounded_broadcast(wide, max_rows=10, max_bytes=1000) is wide
+    assert joins.bounded_broadcast(wide, max_rows=10) is not wide
 
 
 def test_left_join_cast_key_compares_as_text(spark):
