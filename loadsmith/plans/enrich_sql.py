@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the enrichment jobs, over the warehouse tables registered
+"""Expected-result SQL (DuckDB dialect) for the enrichment jobs, over the warehouse tables registered
 as views under their own names."""
 
 # Enrichment of the profiles selected by {profile_filter}, with the source of each field.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed jobs, over the warehouse tables registered as views
+"""Expected-result SQL (DuckDB dialect) for the feed jobs, over the warehouse tables registered as views
 under their own names.  Tests run these next to the Spark jobs and compare the rows.
 
 The replay of delta batches is written here as a recursive query that applies one batch per

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports over recorded check runs."""
+"""Expected-result SQL (DuckDB dialect) for the reports over recorded check runs."""
 
 _RECORDED = "recorded AS (SELECT * FROM suite_history UNION ALL SELECT * FROM suite_results)"
 

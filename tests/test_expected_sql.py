@@ -1,4 +1,4 @@
-"""Each job's rows equal those of its reference SQL, run by DuckDB over the same tables."""
+"""Each job's rows equal those of its expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_expected_sql(spark, data_dir, name, scale):
     tables_dir = os.path.join(data_dir, scale)
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {scale} tables")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from test_reference_sql import CASES
+from test_expected_sql import CASES
 
 SLOW_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
               "BroadcastNestedLoopJoin")
