@@ -117,22 +117,34 @@ def lost_updates(feed: DataFrame, departments: DataFrame) -> DataFrame:
 
 def change_summary(feed: DataFrame, departments: DataFrame) -> DataFrame:
     """Per delta batch: rows in, rows resolved, keys updated and inserted, null-key rows, target
-    rows replaced and kept, and the target size afterwards."""
-    resolved = resolve_departments(feed, departments, keep=("batch_id",))
-    kb = _key_batches(resolved)
-    per_batch_keys = kb.groupBy("batch_id").agg(
-        F.count(F.when(F.col("prev_batch").isNotNull(), 1)).alias("updated_keys"),
-        F.count(F.when(F.col("prev_batch").isNull(), 1)).alias("inserted_keys"),
-        F.coalesce(F.sum("prev_rows"), F.lit(0)).alias("replaced_rows"))
-    per_batch_rows = resolved.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("resolved_rows"),
-        F.count(F.when(F.col("st_id").isNull(), 1)).alias("null_key_rows"))
-    delta_rows = feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("delta_rows"))
-    batches = feed.agg(F.max("batch_id").alias("_m")).select(
+    rows replaced and kept, and the target size afterwards.
+
+    One pass over the feed: each row is joined to the number of department rows its id matches
+    (a broadcast of at most one row per id), then counted per (student, batch).  Everything else
+    is derived from those per-(student, batch) counts and a few dozen per-batch rows.
+    """
+    matches = bounded_broadcast(departments.where(F.col("dept_id").isNotNull())
+                                .groupBy(F.col("dept_id").alias("_dept"))
+                                .agg(F.count(F.lit(1)).alias("_matches")))
+    rows = feed.select("st_id", "batch_id", "department").join(
+        matches, F.col("department") == F.col("_dept"), "left")
+    per_key_batch = rows.groupBy("st_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.coalesce(F.sum("_matches"), F.lit(0)).alias("_resolved"))
+    per_batch_rows = per_key_batch.groupBy("batch_id").agg(
+        F.sum("_rows").alias("delta_rows"), F.sum("_resolved").alias("resolved_rows"),
+        F.sum(F.when(F.col("st_id").isNull(), F.col("_resolved"))).alias("null_key_rows"))
+    w = Window.partitionBy("st_id").orderBy("batch_id")
+    keyed = (per_key_batch.where(F.col("st_id").isNotNull() & (F.col("_resolved") > 0))
+             .withColumn("_prev_rows", F.lag("_resolved").over(w)))
+    per_batch_keys = keyed.groupBy("batch_id").agg(
+        F.count(F.when(F.col("_prev_rows").isNotNull(), 1)).alias("updated_keys"),
+        F.count(F.when(F.col("_prev_rows").isNull(), 1)).alias("inserted_keys"),
+        F.sum("_prev_rows").alias("replaced_rows"))
+    batches = per_batch_rows.agg(F.max("batch_id").alias("_m")).select(
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_m"))).alias("batch_id"))
     z = F.lit(0).cast("bigint")
-    t = (batches.join(delta_rows, "batch_id", "left").join(per_batch_rows, "batch_id", "left")
-         .join(per_batch_keys, "batch_id", "left")
+    t = (batches.join(per_batch_rows, "batch_id", "left").join(per_batch_keys, "batch_id", "left")
          .select("batch_id",
                  *[F.coalesce(F.col(c), z).cast("bigint").alias(c) for c in
                    ("delta_rows", "resolved_rows", "updated_keys", "inserted_keys",
