@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,6 +188,23 @@ def _per_script(session: SparkSession, scripts: list[Script], work) -> list:
         return list(pool.map(work, scripts))
 
 
+@contextmanager
+def cached_views(session: SparkSession, names: list[str],
+                 level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Keep the given session views cached while a suite runs inside the block.
+
+    Each check scans its tables on its own, so a suite of many checks over one large table reads
+    it many times; cached, it is read from storage once and from executor memory or disk after.
+    Executors lost meanwhile recompute their cached blocks from the table.
+    """
+    frames = [session.table(n).persist(level) for n in names]
+    try:
+        yield
+    finally:
+        for df in frames:
+            df.unpersist()
+
+
 def named_results(session: SparkSession, scripts: list[Script]) -> dict[str, list[DataFrame]]:
     """Each script's query results kept apart under the script's name; schemas may differ."""
     return {s.name: [df for _, df in script_results(session, s)] for s in scripts}

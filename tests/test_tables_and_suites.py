@@ -247,3 +247,14 @@ def test_a_folder_of_scripts_runs_like_the_table(spark, sf001, tmp_path):
     out = suites.run_suite(_session(spark, sf001), scripts).collect()
     assert sorted(r["test_case_id"] for r in out) == ["T1", "T2"]
     assert {r["records_count"] for r in out if r["test_case_id"] == "T1"} == {64}
+
+
+def test_cached_views_give_the_same_results(spark, sf001):
+    session = _session(spark, sf001)
+    scripts = suites.load_scripts(read_table(spark, sf001, "suite_scripts"), "nightly")
+    plain = sorted(tuple(r)[:5] for r in suites.run_suite(session, scripts).collect())
+    with suites.cached_views(session, ["student_feed", "business_profile"]):
+        results = suites.run_suite(session, scripts)
+        assert "InMemoryTableScan" in results._jdf.queryExecution().executedPlan().toString()
+        cached = sorted(tuple(r)[:5] for r in results.collect())
+    assert cached == plain
