@@ -279,12 +279,16 @@ def persist_suite(session: SparkSession, scripts: list[Script], current: str,
     """Full cycle: check every statement, archive current results to history, empty the current
     table, run all scripts and save their rows as current in one write.
 
-    Nothing is touched when a statement fails to parse or resolve.  The plans are built again
-    after the reset, so checks that read the suite tables see the new state.
+    Nothing is touched when a statement fails to parse or resolve.  When a check reads one of
+    the suite tables, the plans are built again after the reset so it sees the new state;
+    otherwise the checked plans are run as they are.
     """
-    check_suite(session, scripts)
-    tables.archive_and_reset(session, current, history)
     results = run_suite(session, scripts)
+    suite_folders = [tables.table_location(session, t).rstrip("/") + "/" for t in (current, history)]
+    reads_suite_tables = any(f.startswith(tuple(suite_folders)) for f in results.inputFiles())
+    tables.archive_and_reset(session, current, history)
+    if reads_suite_tables:
+        results = run_suite(session, scripts)
     results.write.insertInto(current)
     session.catalog.refreshTable(current)
     return session.table(current)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> None:
-    """Register each table as a session view under its own name, for SQL over the warehouse."""
-    for name in names:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    """Register each table as a session view under its own name, for SQL over the warehouse.
+
+    Opening a table lists its files and reads a footer for the schema; the tables are opened
+    on a few driver threads at once."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(names)))) as pool:
+        frames = list(pool.map(lambda n: read_table(spark, tables_dir, n), names))
+    for name, df in zip(names, frames):
+        df.createOrReplaceTempView(name)

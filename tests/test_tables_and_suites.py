@@ -258,3 +258,14 @@ def test_cached_views_give_the_same_results(spark, sf001):
         assert "InMemoryTableScan" in results._jdf.queryExecution().executedPlan().toString()
         cached = sorted(tuple(r)[:5] for r in results.collect())
     assert cached == plain
+
+
+def test_a_check_that_reads_the_current_table_sees_it_after_the_reset(spark, sf001, tmp_path):
+    session = _session(spark, sf001)
+    current, _ = _suite_table(spark, sf001, tmp_path, "suite_results")
+    history, _ = _suite_table(spark, sf001, tmp_path, "suite_history")
+    assert spark.table(current).count() > 0
+    script = suites.Script(1, "self/s1.sql", (
+        f"select 'T1', 'current_rows', count(*), '0', 'PASS', current_timestamp() from {current}",))
+    out = suites.persist_suite(session, [script], current, history).collect()
+    assert [(r["test_case_id"], r["records_count"]) for r in out] == [("T1", 0)]
