@@ -38,6 +38,38 @@ def upsert_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     return left_anti_join(target, delta, key).union(delta.select(*target.columns))
 
 
+def keyed_diff(before: DataFrame, after: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Compare two versions of a table key by key, each key's rows taken as a bag of ``values``.
+
+    Output: one row per non-null key whose status is 'inserted' (no rows before), 'deleted' (no
+    rows after) or 'changed' (the bags differ), with rows_before and rows_after.  Bags are
+    compared through counts per (key, values), so no key's rows are ever gathered into a list
+    and a key with a third of all rows still spreads over many tasks.
+    """
+    cols = [key, *values]
+
+    def counts(df: DataFrame, side: str) -> DataFrame:
+        return (df.where(F.col(key).isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+                .select(*[F.col(c).alias(f"{side}{i}") for i, c in enumerate(cols)],
+                        F.col("_n").alias(f"{side}_n")))
+
+    b, a = counts(before, "_b"), counts(after, "_a")
+    cond = reduce(lambda x, y: x & y, [F.col("_b0") == F.col("_a0")] + [
+        F.col(f"_b{i}").eqNullSafe(F.col(f"_a{i}")) for i in range(1, len(cols))])
+    joined = b.join(a, cond, "full").select(
+        F.coalesce("_b0", "_a0").alias(key),
+        F.coalesce("_b_n", F.lit(0)).alias("_nb"), F.coalesce("_a_n", F.lit(0)).alias("_na"))
+    per_key = joined.groupBy(key).agg(
+        F.sum("_nb").cast("bigint").alias("rows_before"),
+        F.sum("_na").cast("bigint").alias("rows_after"),
+        F.max((F.col("_nb") != F.col("_na")).cast("int")).alias("_differs"))
+    status = (F.when(F.col("rows_before") == 0, "inserted")
+              .when(F.col("rows_after") == 0, "deleted")
+              .when(F.col("_differs") == 1, "changed"))
+    return (per_key.withColumn("status", status).where(F.col("status").isNotNull())
+            .select(key, "status", "rows_before", "rows_after"))
+
+
 def _null_safe_equal(cols_a: list[Column], cols_b: list[Column]) -> Column:
     return reduce(lambda x, y: x & y, [a.eqNullSafe(b) for a, b in zip(cols_a, cols_b)])
 

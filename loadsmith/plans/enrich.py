@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from loadsmith.config import checkpoint_root, fresh_database, unique_suffix
 from loadsmith.functions.scalar import cast_to_string, coalesce_priority, extract_first_digits
 from loadsmith.operators import joins, tables
-from loadsmith.operators.merge import union_many, upsert_by_key
+from loadsmith.operators.merge import keyed_diff, union_many, upsert_by_key
 from loadsmith.sources.warehouse import read_table
 
 ENRICHED_COLUMNS = ("cust_id", "cust_id_type", "hq_duns", "gu_duns", "rev_profile",
@@ -229,6 +229,14 @@ def enrich_then_refresh(spark: SparkSession, tables_dir: str,
     """Save the enrichment of profiles last changed before ``cutoff`` (or never dated), then
     refresh it with the profiles changed since: their rows replace every row of the same
     cust_id and new ids are added.  The refreshed table is published as a new snapshot."""
+    table, _ = _enrich_then_refresh(spark, tables_dir, cutoff)
+    return tables.read_current(spark, table)
+
+
+def _enrich_then_refresh(spark: SparkSession, tables_dir: str,
+                         cutoff: dt.datetime) -> tuple[str, str]:
+    """Publish the first enrichment as version 1 and the refresh as version 2; returns
+    (table, root)."""
     profile, le, acc, hier = _sources(spark, tables_dir)
     changed = F.col("updated_at") >= F.lit(cutoff)
     root = f"{checkpoint_root(spark)}/customer_enriched/{unique_suffix()}"
@@ -237,9 +245,18 @@ def enrich_then_refresh(spark: SparkSession, tables_dir: str,
     first = enrich_customers(profile.where(~changed | F.col("updated_at").isNull()), le, acc, hier)
     tables.create_external_table(spark, table, ENRICHED_DDL, f"{root}/initial")
     tables.publish_snapshot(spark, first, table, root)
-    refreshed = refresh_enriched(spark.table(table), profile.where(changed), le, acc, hier)
+    refreshed = refresh_enriched(tables.read_current(spark, table), profile.where(changed), le, acc, hier)
     tables.publish_snapshot(spark, refreshed, table, root)
-    return spark.table(table)
+    return table, root
+
+
+def refresh_diff(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = REFRESH_CUTOFF) -> DataFrame:
+    """What the enrichment refresh changed, customer by customer: the published version before
+    the refresh against the one after, each customer's rows compared as a bag."""
+    _, root = _enrich_then_refresh(spark, tables_dir, cutoff)
+    values = [c for c in ENRICHED_COLUMNS if c != "cust_id"]
+    return keyed_diff(tables.read_version(spark, root, 1), tables.read_version(spark, root, 2),
+                      "cust_id", values)
 
 
 def segment_code_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,3 +108,23 @@ FROM business_profile
 DISTINCT_SEGMENT_PAIRS = """
 SELECT DISTINCT marketing_primary_segment_code, marketing_primary_segment FROM segment_hierarchy
 """
+
+# What the refresh changed per customer: rows before and after, bags compared by counting.
+REFRESH_DIFF = (
+    "WITH old_rows AS (WITH " + _ENRICHMENT.format(
+        profile_filter=f"updated_at IS NULL OR updated_at < {REFRESH_CUTOFF}")
+    + f" SELECT {_COLUMNS} FROM enriched),\n"
+    + "new_rows AS (WITH " + _ENRICHMENT.format(profile_filter=f"updated_at >= {REFRESH_CUTOFF}")
+    + f" SELECT {_COLUMNS} FROM enriched),\n"
+    + "refreshed AS (SELECT * FROM old_rows o WHERE NOT EXISTS "
+    + "(SELECT 1 FROM new_rows n WHERE n.cust_id = o.cust_id) UNION ALL SELECT * FROM new_rows),\n"
+    + """before_bag AS (SELECT cust_id, count(*) AS n FROM old_rows GROUP BY cust_id),
+after_bag AS (SELECT cust_id, count(*) AS n FROM refreshed GROUP BY cust_id),
+removed AS (SELECT * FROM old_rows EXCEPT ALL SELECT * FROM refreshed),
+added AS (SELECT * FROM refreshed EXCEPT ALL SELECT * FROM old_rows),
+moved AS (SELECT cust_id FROM removed UNION SELECT cust_id FROM added)
+SELECT m.cust_id,
+       CASE WHEN b.n IS NULL THEN 'inserted' WHEN a.n IS NULL THEN 'deleted' ELSE 'changed' END AS status,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS rows_before, CAST(coalesce(a.n, 0) AS BIGINT) AS rows_after
+FROM moved m LEFT JOIN before_bag b ON b.cust_id = m.cust_id LEFT JOIN after_bag a ON a.cust_id = m.cust_id
+""")

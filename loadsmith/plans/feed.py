@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from loadsmith.operators.joins import bounded_broadcast, lookup_join
-from loadsmith.operators.merge import newest_per_key, type2_history, upsert_by_key
+from loadsmith.operators.merge import keyed_diff, newest_per_key, type2_history, upsert_by_key
 
 TARGET_COLUMNS = ("st_id", "name", "department_name")
 # A valid student id: "st" and ten digits, exactly.
@@ -160,32 +160,9 @@ def change_summary(feed: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Key-by-key comparison of two versions of the target (st_id, name, department_name).
-
-    Bags are compared through counts per (key, values), so no key's rows are ever collected
-    into one list.  One row per non-null key whose status is inserted, deleted or changed.
-    """
-    def counts(df: DataFrame, side: str) -> DataFrame:
-        return (df.where(F.col("st_id").isNotNull())
-                .groupBy("st_id", "name", "department_name").agg(F.count(F.lit(1)).alias("n"))
-                .select(*[F.col(c).alias(f"{side}_{c}") for c in ("st_id", "name", "department_name", "n")]))
-
-    b, a = counts(before, "b"), counts(after, "a")
-    cond = ((F.col("b_st_id") == F.col("a_st_id")) & F.col("b_name").eqNullSafe(F.col("a_name"))
-            & F.col("b_department_name").eqNullSafe(F.col("a_department_name")))
-    joined = b.join(a, cond, "full").select(
-        F.coalesce("b_st_id", "a_st_id").alias("st_id"),
-        F.coalesce("b_n", F.lit(0)).alias("n_before"),
-        F.coalesce("a_n", F.lit(0)).alias("n_after"))
-    per_key = joined.groupBy("st_id").agg(
-        F.sum("n_before").cast("bigint").alias("rows_before"),
-        F.sum("n_after").cast("bigint").alias("rows_after"),
-        F.max((F.col("n_before") != F.col("n_after")).cast("int")).alias("_differs"))
-    status = (F.when(F.col("rows_before") == 0, "inserted")
-              .when(F.col("rows_after") == 0, "deleted")
-              .when(F.col("_differs") == 1, "changed"))
-    return (per_key.withColumn("status", status).where(F.col("status").isNotNull())
-            .select("st_id", "status", "rows_before", "rows_after"))
+    """Key-by-key comparison of two versions of the target (st_id, name, department_name): one
+    row per non-null st_id whose status is inserted, deleted or changed."""
+    return keyed_diff(before, after, "st_id", ["name", "department_name"])
 
 
 def validate_feed(feed: DataFrame, departments: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadsmith.config import checkpoint_root, fresh_database, unique_suffix
 from loadsmith.operators import joins, merge, nested, tables
@@ -275,3 +276,39 @@ def publish_two_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     for b in (0, 1):
         tables.publish_snapshot(spark, _batch(spark, tables_dir, b, cols), table, root, batch_id=b)
     return spark.table(table)
+
+
+def replay_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of the replay: every published version of the student target with the batch it
+    holds and its row count.
+
+    All versions are counted in one job over the rows the replay wrote once: rows are counted
+    per (loaded batch, replacing batch), a few hundred groups at most, and each group adds its
+    count to every version it belongs to.  The newest version's own folder is counted too, so
+    the audit also checks that it matches.
+    """
+    root = f"{checkpoint_root(spark)}/student_target/{unique_suffix()}"
+    table = f"{fresh_database(spark, 'replay')}.student_target"
+    replay_into(spark, tables_dir, table, root)
+    versions = tables.read_versions(spark, root)
+    segments = [v for v in versions if v["kind"] == tables.SEGMENTS]
+    listed = tables.small_frame(spark, [(v["version"], v["batch_id"]) for v in versions], T.StructType([
+        T.StructField("version", T.IntegerType()), T.StructField("batch_id", T.LongType())]))
+    last = max(v["batch_id"] for v in versions)
+    if segments:
+        groups = (spark.read.parquet(segments[0]["path"])
+                  .groupBy(F.col("batch_id").alias("_from"), F.col("valid_until").alias("_until"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+        until = F.coalesce(F.col("_until"), F.lit(last + 1)) - 1
+        per_batch = (groups.select(F.explode(F.sequence(F.greatest(F.col("_from"), F.lit(0).cast("bigint")),
+                                                        until)).alias("batch_id"), "_n")
+                     .groupBy("batch_id").agg(F.sum("_n").alias("rows")))
+    else:
+        per_batch = tables.read_current(spark, table).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(last).cast("bigint").alias("batch_id"), "rows")
+    final_rows = tables.read_current(spark, table).count()
+    mismatch = (F.col("batch_id") == F.lit(last)) & (F.col("rows") != F.lit(final_rows))
+    rows = F.when(mismatch, F.raise_error(F.lit("the newest version does not match its rows"))
+                  ).otherwise(F.col("rows"))
+    return (listed.join(per_batch, "batch_id", "left")
+            .select("version", "batch_id", F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows")))

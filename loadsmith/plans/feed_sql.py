@@ -262,3 +262,9 @@ WHERE t.batch_id = 0
 UNION ALL
 SELECT st_id, name, department_name FROM resolved WHERE batch_id = 1
 """
+
+# Rows of the target after each batch, numbered as the versions a fresh replay publishes.
+REPLAY_VERSION_ROWS = "WITH RECURSIVE " + REPLAY_STATES + """
+SELECT CAST(b + 1 AS INTEGER) AS version, b AS batch_id, count(*) AS "rows"
+FROM state WHERE NOT marker GROUP BY b
+"""

@@ -33,6 +33,7 @@ CASES = {
     "replay_and_publish": (feed_jobs.replay_and_publish, feed_sql.REPLAYED_TARGET),
     "earlier_version": (feed_jobs.earlier_version, feed_sql.FIRST_VERSION),
     "publish_two_batches": (feed_jobs.publish_two_batches, feed_sql.SECOND_PUBLISHED_BATCH),
+    "replay_versions": (feed_jobs.replay_versions, feed_sql.REPLAY_VERSION_ROWS),
     "enrich_and_save": (enrich.enrich_and_save, enrich_sql.ENRICHED_CUSTOMERS),
     "enrichment_coverage": (enrich.enrichment_coverage, enrich_sql.ENRICHMENT_COVERAGE),
     "label_conflicts": (enrich.label_conflicts, enrich_sql.LABEL_CONFLICTS),
@@ -46,6 +47,7 @@ CASES = {
     "profile_priority_duns": (enrich.profile_priority_duns, enrich_sql.PROFILE_PRIORITY_DUNS),
     "profile_derived_columns": (enrich.profile_derived_columns, enrich_sql.PROFILE_DERIVED_COLUMNS),
     "distinct_segment_pairs": (enrich.distinct_segment_pairs, enrich_sql.DISTINCT_SEGMENT_PAIRS),
+    "refresh_diff": (enrich.refresh_diff, enrich_sql.REFRESH_DIFF),
     "recorded_run_summary": (suites.recorded_run_summary, suites_sql.RUN_SUMMARY),
     "latest_case_outcomes": (suites.latest_case_outcomes, suites_sql.LATEST_CASE_OUTCOMES),
     "flaky_test_cases": (suites.flaky_test_cases, suites_sql.FLAKY_CASES),
