@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -375,6 +375,22 @@ def flaky_cases(results: DataFrame) -> DataFrame:
             .where((F.col("pass_runs") > 0) & (F.col("fail_runs") > 0)))
 
 
+def count_trend(results: DataFrame, jump_ratio: float = 0.5) -> DataFrame:
+    """Per test case and recorded run: the largest records_count of that run, the previous run's,
+    the change, and ``jumped`` when the count moved by more than ``jump_ratio`` of the previous
+    one (any move away from zero counts).  Rows are first reduced to one per (case, run), so the
+    per-case window only sees one row per run."""
+    per_run = results.groupBy("test_case_id", "run_time").agg(
+        F.max("records_count").cast("bigint").alias("records_count"))
+    w = Window.partitionBy("test_case_id").orderBy("run_time")
+    previous = F.lag("records_count").over(w)
+    change = F.col("records_count") - F.col("previous_count")
+    jumped = F.abs(change) > F.abs(F.col("previous_count")) * F.lit(jump_ratio)
+    return (per_run.withColumn("previous_count", previous)
+            .withColumn("change", change)
+            .withColumn("jumped", F.coalesce(jumped, F.lit(False))))
+
+
 def split_by_month(results: DataFrame, session_zone: str, time_col: str = "run_time",
                    zone: str = "UTC") -> list[DataFrame]:
     """Twelve relations, one per calendar month of ``time_col`` in time zone ``zone``.
@@ -462,3 +478,9 @@ def stamped_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     from loadsmith.sources.warehouse import read_table
     return read_table(spark, tables_dir, "suite_results").select(
         "test_case_id", run_timestamp().alias("stamped_at"))
+
+
+def check_count_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every test case's records_count run by run against the previous run, across history and
+    the current results, flagging jumps."""
+    return count_trend(_recorded(spark, tables_dir))

@@ -33,3 +33,17 @@ SELECT * FROM (
 """
 
 RESULTS_AND_HISTORY = "SELECT * FROM suite_results UNION ALL SELECT * FROM suite_history"
+
+COUNT_TREND = f"""
+WITH {_RECORDED},
+per_run AS (SELECT test_case_id, run_time, CAST(max(records_count) AS BIGINT) AS records_count
+            FROM recorded GROUP BY test_case_id, run_time),
+with_previous AS (
+    SELECT *, lag(records_count) OVER (PARTITION BY test_case_id ORDER BY run_time) AS previous_count
+    FROM per_run
+)
+SELECT test_case_id, run_time, records_count, previous_count,
+       records_count - previous_count AS change,
+       coalesce(abs(records_count - previous_count) > abs(previous_count) * 0.5, false) AS jumped
+FROM with_previous
+"""

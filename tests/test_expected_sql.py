@@ -52,6 +52,7 @@ CASES = {
     "latest_case_outcomes": (suites.latest_case_outcomes, suites_sql.LATEST_CASE_OUTCOMES),
     "flaky_test_cases": (suites.flaky_test_cases, suites_sql.FLAKY_CASES),
     "results_and_monthly_history": (suites.results_and_monthly_history, suites_sql.RESULTS_AND_HISTORY),
+    "check_count_trend": (suites.check_count_trend, suites_sql.COUNT_TREND),
 }
 
 
