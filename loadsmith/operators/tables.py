@@ -77,8 +77,11 @@ def table_provider(spark: SparkSession, name: str) -> str:
 def parquet_overwrite(spark: SparkSession, df: DataFrame, path: str,
                       table: str | None = None) -> None:
     """Replace the content of a Parquet folder with ``df``; refresh ``table`` if one reads it,
-    so no stale file listing survives.  ``df`` must not read from ``path`` itself; use
-    ``publish_snapshot`` for that."""
+    so no stale file listing survives.
+
+    The old files at ``path`` are deleted by Spark's overwrite: this is for folders whose
+    content is meant to be replaced.  ``df`` must not read from ``path`` itself.  To keep the
+    old content readable, use ``publish_snapshot``, which never deletes anything."""
     df.write.mode("overwrite").parquet(path)
     if table:
         spark.catalog.refreshTable(table)
