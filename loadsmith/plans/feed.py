@@ -234,6 +234,25 @@ def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
              F.col("distinct_est").cast("double").alias("distinct_est"))
 
 
+# Records changed this long before their file arrived count as late.
+LATE_AFTER = "7 days"
+
+
+def batch_lateness(feed: DataFrame, late_after: str = LATE_AFTER, accuracy: int = 10_000) -> DataFrame:
+    """Per batch: how old its records are when they arrive (hours from updated_at to
+    received_at).  Counts and the maximum are exact; the median and 95th percentile come from
+    a mergeable quantile sketch with rank error about 1/``accuracy``."""
+    hours = (F.unix_micros("received_at") - F.unix_micros("updated_at")) / F.lit(3_600_000_000.0)
+    late = F.col("updated_at") < F.col("received_at") - F.expr(f"INTERVAL {late_after}")
+    return feed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("updated_at").alias("dated_rows"),
+        F.count(F.when(late, 1)).alias("late_rows"),
+        F.max(hours).alias("max_lateness_hours"),
+        F.percentile_approx(hours, 0.5, accuracy).alias("p50_lateness_hours"),
+        F.percentile_approx(hours, 0.95, accuracy).alias("p95_lateness_hours"))
+
+
 def late_aware_target(feed: DataFrame) -> DataFrame:
     """The target when each batch keeps only the newest record per student and a record replaces
     the target's only if strictly newer: per key, the greatest updated_at over all batches, ties

@@ -121,6 +121,11 @@ def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fp.column_profile(_feed(spark, tables_dir), FEED_PROFILE_COLUMNS)
 
 
+def feed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each batch's records arrive, to size the window of the newest-record upsert."""
+    return fp.batch_lateness(_feed(spark, tables_dir))
+
+
 def newest_record_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fp.late_aware_target(_feed(spark, tables_dir))
 

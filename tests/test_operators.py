@@ -184,3 +184,27 @@ def test_type2_history_matches_a_walk_over_each_key(spark, bucket_seconds):
     got = sorted((tuple(r) for r in out.select("k", "version_no", "v", "valid_from", "valid_to",
                                                "is_current").collect()), key=repr)
     assert got == _python_history([r for r in records if r[0] is not None])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_lateness_counts_exactly_and_estimates_quantiles_closely(spark, data_dir, scale):
+    import os
+
+    from loadsmith.plans import feed
+    from oracle import duckdb_rows
+    tables_dir = os.path.join(data_dir, scale)
+    got = {r["batch_id"]: r for r in feed.batch_lateness(spark.read.parquet(f"{tables_dir}/student_feed.parquet")).collect()}
+    exact = duckdb_rows(tables_dir, """
+        SELECT batch_id, count(*), count(updated_at),
+               count(*) FILTER (WHERE updated_at < received_at - INTERVAL 7 DAY),
+               max(epoch_us(received_at) - epoch_us(updated_at)) / 3600000000.0,
+               quantile_disc(epoch_us(received_at) - epoch_us(updated_at), [0.49, 0.51, 0.94, 0.96])
+        FROM student_feed GROUP BY batch_id""")
+    assert len(exact) == len(got)
+    for batch_id, rows, dated, late, max_hours, q in exact:
+        r = got[batch_id]
+        assert (r["rows"], r["dated_rows"], r["late_rows"]) == (rows, dated, late)
+        assert r["max_lateness_hours"] == pytest.approx(max_hours)
+        lo50, hi50, lo95, hi95 = (v / 3.6e9 for v in q)
+        assert lo50 - 1e-9 <= r["p50_lateness_hours"] <= hi50 + 1e-9
+        assert lo95 - 1e-9 <= r["p95_lateness_hours"] <= hi95 + 1e-9
