@@ -73,10 +73,67 @@ def left_join_cast_key(left: DataFrame, right: DataFrame, left_key: str, right_k
 
 
 def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left outer join on one key; several right rows per key multiply the left row."""
+    """Left outer join on one key; several right rows per key multiply the left row.  When the
+    two sides share no column name, a right-side key holding many rows is split over a grid of
+    tasks (``skew_safe_left_join``)."""
+    if not set(left.columns) & set(right.columns):
+        return skew_safe_left_join(left, right, left_key, right_key)
     return left.join(right, left[left_key] == right[right_key], "left")
 
 
+# A join key with at least this many rows on the right side is split over a grid of tasks.
+HOT_KEY_ROWS = 1_000_000
+# Hot keys are few by construction (rows / HOT_KEY_ROWS); more than this falls back to a plain join.
+MAX_HOT_KEYS = 10_000
+# Each hot key's rows are spread over GRID x GRID join cells.
+GRID = 8
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+    """Keys with at least ``min_rows`` rows (a map-side combined count; at most ``limit + 1``
+    keys come back to the driver)."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.where(F.col("_n") >= min_rows).select(key).limit(limit + 1).collect()]
+
+
+def _grid_cells(df: DataFrame, own: str, other: str, grid: int) -> DataFrame:
+    """Identical rows folded into one with their multiplicity, each placed in one grid row
+    (``own``, by hash) and copied across all grid columns (``other``)."""
+    folded = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(f"_m{own}"))
+    cell = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(grid)).cast("int")
+    return (folded.withColumn(f"_c{own}{own}", cell)
+            .withColumn(f"_c{own}{other}", F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))))
+
+
+def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                        hot_rows: int = HOT_KEY_ROWS, grid: int = GRID) -> DataFrame:
+    """``left`` left-joined to ``right`` on one key, safe when one right-side key holds a large
+    share of all rows.  The two sides must have no column name in common.
+
+    Keys with at least ``hot_rows`` rows on the right are joined apart: identical rows on each
+    side are folded into one with a count (so a pile of copies costs one row), each side's rows
+    are hashed into one of ``grid`` slots and copied across the other side's slots, and each of
+    the ``grid`` x ``grid`` cells joins its share; the copies are restored afterwards.  A hot
+    key always has right rows, so for it the outer join is an inner join.  Other keys, null
+    keys and the case without hot keys take the plain shuffle join, where adaptive execution
+    still splits a hot key on the left.
+    """
+    plain_cond = F.col(left_key) == F.col(right_key)
+    hot = hot_keys(right, right_key, hot_rows)
+    if not hot or len(hot) > MAX_HOT_KEYS:
+        return left.join(right, plain_cond, "left")
+    hot_left = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
+    hot_right = F.coalesce(F.col(right_key).isin(hot), F.lit(False))
+    cold = left.where(~hot_left).join(right.where(~hot_right), plain_cond, "left")
+    lc = _grid_cells(left.where(hot_left), "l", "r", grid)
+    rc = _grid_cells(right.where(hot_right), "r", "l", grid)
+    cond = plain_cond & (F.col("_cll") == F.col("_crl")) & (F.col("_clr") == F.col("_crr"))
+    split = (lc.join(rc, cond, "inner")
+             .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), (F.col("_ml") * F.col("_mr")).cast("int"))))
+             .select(*[F.col(f"`{c}`") for c in left.columns + right.columns]))
+    return cold.unionByName(split)
+
+
 def distinct_lookup(lookup: DataFrame, code: str, label: str) -> DataFrame:
     """The distinct (code, label) pairs of a lookup."""
     return lookup.select(code, label).distinct()

@@ -38,32 +38,37 @@ SEGMENT_LABEL = "marketing_primary_segment"
 
 
 def _joined_sources(profile: DataFrame, legal_entity: DataFrame, account: DataFrame) -> DataFrame:
-    p = profile.alias("p")
-    e = legal_entity.select("le_id", "duns", "duns_lineage", "entity_country").alias("e")
-    a = account.select("naspl", "gu_duns_number", "cus_seg", "account_status").alias("a")
-    j1 = p.join(e, F.col("p.cust_id") == cast_to_string(F.col("e.le_id")), "left")
-    return j1.join(a, F.col("p.cust_id") == F.col("a.naspl"), "left")
+    """Profile ⟕ legal entity ⟕ account, with the sources' columns prefixed ``e_`` and ``a_``.
+
+    Both joins are keyed by the profile's cust_id, so the profile is shuffled once.  Accounts
+    can hold many rows for one id; that join splits such a hot id over a grid of tasks."""
+    p = profile.select("cust_id", "cust_id_type", "hq_duns", "gu_duns", "rev_profile", "pre_seg_cd")
+    e = legal_entity.select(*[F.col(c).alias(f"e_{c}") for c in
+                              ("le_id", "duns", "duns_lineage", "entity_country")])
+    a = account.select(*[F.col(c).alias(f"a_{c}") for c in
+                         ("naspl", "gu_duns_number", "cus_seg", "account_status")])
+    j1 = p.join(e, F.col("cust_id") == cast_to_string(F.col("e_le_id")), "left")
+    return joins.skew_safe_left_join(j1, a, "cust_id", "a_naspl")
 
 
 def _candidates(joined: DataFrame) -> DataFrame:
     """The priority winners, plus which source supplied each."""
-    lineage_digits = extract_first_digits(F.col("e.duns_lineage"))
-    hq = coalesce_priority(F.col("e.duns"), F.col("p.hq_duns"))
-    gu = coalesce_priority(F.col("a.gu_duns_number"), lineage_digits, F.col("p.gu_duns"))
-    seg = coalesce_priority(F.col("a.cus_seg"), F.col("p.pre_seg_cd"))
+    lineage_digits = extract_first_digits(F.col("e_duns_lineage"))
+    hq = coalesce_priority(F.col("e_duns"), F.col("hq_duns"))
+    gu = coalesce_priority(F.col("a_gu_duns_number"), lineage_digits, F.col("gu_duns"))
+    seg = coalesce_priority(F.col("a_cus_seg"), F.col("pre_seg_cd"))
     return joined.select(
-        F.col("p.cust_id").alias("cust_id"), F.col("p.cust_id_type").alias("cust_id_type"),
-        hq.alias("hq_duns"), gu.alias("gu_duns"), F.col("p.rev_profile").alias("rev_profile"),
+        "cust_id", "cust_id_type", hq.alias("hq_duns"), gu.alias("gu_duns"), "rev_profile",
         seg.alias("segment_code"),
-        F.when(F.col("e.duns").isNotNull(), "legal_entity")
-         .when(F.col("p.hq_duns").isNotNull(), "profile").otherwise("none").alias("_src_hq"),
-        F.when(F.col("a.gu_duns_number").isNotNull(), "account")
+        F.when(F.col("e_duns").isNotNull(), "legal_entity")
+         .when(F.col("hq_duns").isNotNull(), "profile").otherwise("none").alias("_src_hq"),
+        F.when(F.col("a_gu_duns_number").isNotNull(), "account")
          .when(lineage_digits.isNotNull(), "legal_entity")
-         .when(F.col("p.gu_duns").isNotNull(), "profile").otherwise("none").alias("_src_gu"),
-        F.when(F.col("a.cus_seg").isNotNull(), "account")
-         .when(F.col("p.pre_seg_cd").isNotNull(), "profile").otherwise("none").alias("_src_seg"),
-        F.col("e.entity_country").alias("_entity_country"),
-        F.col("a.account_status").alias("_account_status"),
+         .when(F.col("gu_duns").isNotNull(), "profile").otherwise("none").alias("_src_gu"),
+        F.when(F.col("a_cus_seg").isNotNull(), "account")
+         .when(F.col("pre_seg_cd").isNotNull(), "profile").otherwise("none").alias("_src_seg"),
+        F.col("e_entity_country").alias("_entity_country"),
+        F.col("a_account_status").alias("_account_status"),
     )
 
 

@@ -208,3 +208,27 @@ def test_batch_lateness_counts_exactly_and_estimates_quantiles_closely(spark, da
         lo50, hi50, lo95, hi95 = (v / 3.6e9 for v in q)
         assert lo50 - 1e-9 <= r["p50_lateness_hours"] <= hi50 + 1e-9
         assert lo95 - 1e-9 <= r["p95_lateness_hours"] <= hi95 + 1e-9
+
+
+def test_skew_safe_left_join_equals_the_plain_join_with_a_hot_key_and_copies(spark):
+    # Made-up rows: key "h" is hot on the right (with repeated copies on both sides).
+    left = spark.createDataFrame(
+        [("h", "l1"), ("h", "l1"), ("h", "l2"), ("c", "l3"), ("x", "l4"), (None, "l5")], "lk string, lv string")
+    right = spark.createDataFrame(
+        [("h", "r1")] * 5 + [("h", "r2"), ("h", None), ("c", "r3"), (None, "r4")], "rk string, rv string")
+    plain = left.join(right, F.col("lk") == F.col("rk"), "left")
+    salted = joins.skew_safe_left_join(left, right, "lk", "rk", hot_rows=3, grid=3)
+    assert rows(salted) == rows(plain)
+    assert salted.count() == 3 * 7 + 1 + 1 + 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_skew_safe_left_join_on_the_account_table(spark, data_dir, scale):
+    import os
+    tables_dir = os.path.join(data_dir, scale)
+    profile = spark.read.parquet(f"{tables_dir}/business_profile.parquet")
+    accounts = spark.read.parquet(f"{tables_dir}/accounts.parquet")
+    plain = profile.join(accounts, F.col("cust_id") == F.col("naspl"), "left")
+    split = joins.skew_safe_left_join(profile, accounts, "cust_id", "naspl", hot_rows=2, grid=4)
+    assert joins.hot_keys(accounts, "naspl", 2)
+    assert rows(split) == rows(plain)
