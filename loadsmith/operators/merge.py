@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadsmith.operators.joins import left_anti_join
+from loadsmith.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys, left_anti_join
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -89,8 +89,32 @@ def newest_per_key(rows: DataFrame, key: str, order_desc: str, tie_break: list[s
             .select(*[F.col(f"_b._v_{c}").alias(c) for c in columns]))
 
 
+def _time_buckets(rows: DataFrame, key: str, time_col: str, bucket_seconds: int,
+                  hot_rows: int, hot_buckets: int) -> DataFrame:
+    """``rows`` with ``_bucket``: a time slice that only grows with ``time_col`` within a key.
+
+    Ordinary keys are cut into fixed slices of ``bucket_seconds``.  Keys with at least
+    ``hot_rows`` rows are cut at approximate quantiles of their times instead, into about
+    ``hot_buckets`` slices of similar size, so even a key holding a third of all rows, all on
+    one day, spreads over that many tasks.  The quantiles of the few hot keys are broadcast.
+    """
+    micros = F.unix_micros(F.col(time_col))
+    fixed = F.floor(F.unix_seconds(F.col(time_col)) / bucket_seconds)
+    hot = hot_keys(rows, key, hot_rows)
+    if not hot or len(hot) > MAX_HOT_KEYS:
+        return rows.withColumn("_bucket", fixed)
+    fractions = [i / hot_buckets for i in range(1, hot_buckets)]
+    cuts = (rows.where(F.col(key).isin(hot)).groupBy(F.col(key).alias("_hk"))
+            .agg(F.percentile_approx(micros, fractions, 10_000).alias("_cuts")))
+    with_cuts = rows.join(F.broadcast(cuts), F.col(key) == F.col("_hk"), "left")
+    position = F.size(F.filter(F.col("_cuts"), lambda c: c <= micros))
+    bucket = F.when(F.col("_cuts").isNull(), fixed).when(micros.isNull(), F.lit(None)).otherwise(position)
+    return with_cuts.withColumn("_bucket", bucket.cast("bigint")).drop("_hk", "_cuts")
+
+
 def type2_history(rows: DataFrame, key: str, time_col: str, order: list[str],
-                  attributes: list[str], bucket_seconds: int = 86_400) -> DataFrame:
+                  attributes: list[str], bucket_seconds: int = 86_400,
+                  hot_rows: int = HOT_KEY_ROWS, hot_buckets: int = 64) -> DataFrame:
     """Dated versions per key: a record opens a new version unless its attributes equal those of
     the previous record in ``order`` (nulls equal).
 
@@ -98,15 +122,15 @@ def type2_history(rows: DataFrame, key: str, time_col: str, order: list[str],
     valid_to (next version's valid_from, null for the last) and is_current.
 
     The ordered scan is split by (key, time bucket), so one key's records spread over many
-    tasks.  Inside a bucket a lag finds the changes; one aggregation per bucket keeps its first
+    tasks (see ``_time_buckets``).  Inside a bucket a lag finds the changes; one aggregation per bucket keeps its first
     and last record and its changes; a window over those few summaries per key decides whether
     each bucket's first record opens a version (it differs from the previous bucket's last),
     numbers the versions and finds where the next one starts.  Only the summaries are shuffled
     a second time.
     """
     ordering = F.col("_ord").asc()
-    r = (rows.where(F.col(key).isNotNull())
-         .withColumn("_bucket", F.floor(F.unix_seconds(F.col(time_col)) / bucket_seconds))
+    r = (_time_buckets(rows.where(F.col(key).isNotNull()), key, time_col, bucket_seconds,
+                       hot_rows, hot_buckets)
          .withColumn("_attrs", F.struct(*[F.col(a) for a in attributes]))
          .withColumn("_ord", F.struct(*[F.col(c) for c in order])))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ordering)

@@ -171,8 +171,8 @@ def _python_history(records):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 60, 86_400])
-def test_type2_history_matches_a_walk_over_each_key(spark, bucket_seconds):
+@pytest.mark.parametrize("bucket_seconds,hot_rows", [(1, 10**6), (60, 10**6), (86_400, 10**6), (86_400, 3)])
+def test_type2_history_matches_a_walk_over_each_key(spark, bucket_seconds, hot_rows):
     import datetime as dt
     t0 = dt.datetime(2026, 1, 1)
     # Made-up records: repeats across bucket edges, a late record, a null time, null values.
@@ -180,7 +180,8 @@ def test_type2_history_matches_a_walk_over_each_key(spark, bucket_seconds):
                [(0, "a"), (1, "a"), (2, "b"), (65, "b"), (66, None), (3600, None), (30, "c"), (90000, "a")]]
     records += [("j", None, "x"), ("j", t0, "x"), ("j", t0 + dt.timedelta(seconds=5), "y"), (None, t0, "z")]
     df = spark.createDataFrame(records, "k string, t timestamp, v string")
-    out = merge.type2_history(df, "k", "t", ["t", "v"], ["v"], bucket_seconds=bucket_seconds)
+    out = merge.type2_history(df, "k", "t", ["t", "v"], ["v"], bucket_seconds=bucket_seconds,
+                              hot_rows=hot_rows, hot_buckets=3)
     got = sorted((tuple(r) for r in out.select("k", "version_no", "v", "valid_from", "valid_to",
                                                "is_current").collect()), key=repr)
     assert got == _python_history([r for r in records if r[0] is not None])
@@ -232,3 +233,19 @@ def test_skew_safe_left_join_on_the_account_table(spark, data_dir, scale):
     split = joins.skew_safe_left_join(profile, accounts, "cust_id", "naspl", hot_rows=2, grid=4)
     assert joins.hot_keys(accounts, "naspl", 2)
     assert rows(split) == rows(plain)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_type2_history_with_hot_students_cut_at_quantiles(spark, data_dir, scale):
+    import os
+
+    from loadsmith.plans import feed_sql
+    from oracle import compare, duckdb_rows
+    tables_dir = os.path.join(data_dir, scale)
+    feed = spark.read.parquet(f"{tables_dir}/student_feed.parquet")
+    assert joins.hot_keys(feed, "st_id", 100)  # the test id re-sent in every batch
+    out = merge.type2_history(feed, "st_id", "updated_at",
+                              ["updated_at", "batch_id", "name", "department", "email"],
+                              ["name", "department", "email"], hot_rows=100, hot_buckets=16)
+    ok, message = compare(out.collect(), duckdb_rows(tables_dir, feed_sql.STUDENT_HISTORY))
+    assert ok, message
