@@ -206,11 +206,12 @@ def apply_feed_batches(spark: SparkSession, rows: DataFrame, departments: DataFr
     finished by the repoint.
     """
     versions = tables.read_versions(spark, root)
+    # Finish a repoint a stopped run may have left, so the merge starts from the newest version.
+    tables.repoint_to_latest(spark, table, root)
     last = max((v["batch_id"] for v in versions if v["batch_id"] is not None), default=None)
     present = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
     batches = [b for b in present if last is None or b > last]
     if not batches:
-        tables.repoint_to_latest(spark, table, root)
         return []
     current = tables.read_current(spark, table).select(*fp.TARGET_COLUMNS)
     if len(batches) == 1:

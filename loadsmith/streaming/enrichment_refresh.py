@@ -40,6 +40,7 @@ def start_enrichment_refresh(spark: SparkSession, landing_dir: str, profile_sche
     def each(batch_df: DataFrame, epoch: int) -> None:
         session = batch_df.sparkSession
         label = f"epoch{epoch}"
+        tables.repoint_to_latest(session, table, root)
         if any(v["path"].endswith(label) for v in tables.read_versions(session, root)):
             return
         merged = refresh_with_profiles(tables.read_current(session, table), batch_df, legal_entity, account,

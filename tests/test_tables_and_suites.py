@@ -269,3 +269,19 @@ def test_a_check_that_reads_the_current_table_sees_it_after_the_reset(spark, sf0
         f"select 'T1', 'current_rows', count(*), '0', 'PASS', current_timestamp() from {current}",))
     out = suites.persist_suite(session, [script], current, history).collect()
     assert [(r["test_case_id"], r["records_count"]) for r in out] == [("T1", 0)]
+
+
+def test_a_load_after_a_stopped_repoint_starts_from_the_newest_version(spark, sf001, tmp_path):
+    from loadsmith.plans import feed as fp
+    from loadsmith.plans import feed_jobs
+    feed = read_table(spark, sf001, "student_feed")
+    dims = read_table(spark, sf001, "departments")
+    table, root = feed_jobs.start_versioned_target(spark, sf001)
+    # Batch 1 is committed to the version log, but the run stops before the table is repointed.
+    merged = fp.batch_upsert(tables.read_current(spark, table), feed.where("batch_id = 1"), dims)
+    path = tables.stage_snapshot(merged, root, label="b1")
+    tables.small_frame(spark, [(2, path, 1, None, "folder")], tables.VERSION_LOG_SCHEMA).write.mode(
+        "append").parquet(f"{root}/_versions")
+    out = feed_jobs.apply_batch_once(spark, feed, dims, table, root, 2)
+    expected = fp.batch_upsert(spark.read.parquet(path), feed.where("batch_id = 2"), dims)
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, expected.collect()))
