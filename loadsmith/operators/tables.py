@@ -214,7 +214,8 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, table: str, root: str,
                      batch_id: int | None = None) -> int:
     """Write ``df`` as a new version folder under ``root`` and point ``table`` at it.
 
-    Older versions stay on disk and readable.  Returns the new version number.
+    Older versions stay on disk and readable.  Returns the new version number.  One writer per
+    table at a time: version numbers are taken from the log, which is not locked.
     """
     path = stage_snapshot(df, root, label=f"b{batch_id}" if batch_id is not None else "")
     return commit_snapshot(spark, table, root, path, batch_id)
