@@ -91,8 +91,12 @@ GRID = 8
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
     """Keys with at least ``min_rows`` rows (a map-side combined count; at most ``limit + 1``
-    keys come back to the driver)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys come back to the driver).  A relation with fewer rows than that has none, which a
+    read of at most ``min_rows`` rows shows without the count."""
+    keyed = df.where(F.col(key).isNotNull())
+    if keyed.limit(min_rows).count() < min_rows:
+        return []
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return [r[0] for r in counts.where(F.col("_n") >= min_rows).select(key).limit(limit + 1).collect()]
 
 
