@@ -243,5 +243,6 @@ def read_segments(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     before it and not replaced by then.  Partition pruning skips the folders of rows replaced
     earlier; the batch_id filter is pushed into the Parquet scan."""
     seg = spark.read.parquet(path)
-    alive = (F.col("batch_id") <= batch_id) & (F.col("valid_until").isNull() | (F.col("valid_until") > batch_id))
+    until = F.col("valid_until").cast("bigint")  # inferred from folder names; all-null reads as text
+    alive = (F.col("batch_id") <= batch_id) & (until.isNull() | (until > batch_id))
     return seg.where(alive).drop("batch_id", "valid_until")
