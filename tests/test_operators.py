@@ -249,3 +249,35 @@ def test_type2_history_with_hot_students_cut_at_quantiles(spark, data_dir, scale
                               ["name", "department", "email"], hot_rows=100, hot_buckets=16)
     ok, message = compare(out.collect(), duckdb_rows(tables_dir, feed_sql.STUDENT_HISTORY))
     assert ok, message
+
+
+def test_keyed_diff_compares_each_key_as_a_bag(spark):
+    # Made-up versions: an unchanged key, a changed copy count, a changed value, an insert, a
+    # delete, null values and a null key.
+    before = spark.createDataFrame(
+        [("same", "a", None), ("copies", "x", 1), ("value", "v", 1), ("gone", "g", 1),
+         (None, "n", 1)], "k string, a string, b int")
+    after = spark.createDataFrame(
+        [("same", "a", None), ("copies", "x", 1), ("copies", "x", 1), ("value", "v", 2),
+         ("new", "n", 1), (None, "m", 2)], "k string, a string, b int")
+    got = rows(merge.keyed_diff(before, after, "k", ["a", "b"]))
+    assert got == sorted([("copies", "changed", 1, 2), ("value", "changed", 1, 1),
+                          ("gone", "deleted", 1, 0), ("new", "inserted", 0, 1)], key=repr)
+
+
+def test_count_trend_flags_jumps_per_case(spark):
+    import datetime as dt
+
+    from loadsmith.plans import suites
+    days = [dt.datetime(2026, 1, d) for d in (1, 2, 3, 4)]
+    results = spark.createDataFrame(
+        [("T1", days[0], 10), ("T1", days[1], 12), ("T1", days[1], 3), ("T1", days[2], 30),
+         ("T1", days[3], None), ("T2", days[0], 0), ("T2", days[1], 5)],
+        "test_case_id string, run_time timestamp, records_count int")
+    got = {(r["test_case_id"], r["run_time"]): (r["records_count"], r["previous_count"], r["jumped"])
+           for r in suites.count_trend(results).collect()}
+    assert got[("T1", days[0])] == (10, None, False)
+    assert got[("T1", days[1])] == (12, 10, False)
+    assert got[("T1", days[2])] == (30, 12, True)
+    assert got[("T1", days[3])] == (None, 30, False)
+    assert got[("T2", days[1])] == (5, 0, True)
