@@ -69,6 +69,9 @@ def _candidates(joined: DataFrame) -> DataFrame:
          .when(F.col("pre_seg_cd").isNotNull(), "profile").otherwise("none").alias("_src_seg"),
         F.col("e_entity_country").alias("_entity_country"),
         F.col("a_account_status").alias("_account_status"),
+        F.col("hq_duns").alias("_profile_hq_duns"),
+        F.col("gu_duns").alias("_profile_gu_duns"),
+        F.col("pre_seg_cd").alias("_profile_segment_code"),
     )
 
 
@@ -92,6 +95,21 @@ def source_coverage(enriched_with_sources: DataFrame) -> DataFrame:
             .groupBy("field", "source").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def priority_conflicts(enriched_with_sources: DataFrame) -> DataFrame:
+    """Per (field, winning source): enriched rows where a source other than the profile won
+    although the profile had a different value of its own, and the customers concerned."""
+    fields = ("hq_duns", "gu_duns", "segment_code")
+    sources = {"hq_duns": "_src_hq", "gu_duns": "_src_gu", "segment_code": "_src_seg"}
+    stacked = enriched_with_sources.selectExpr(
+        "cust_id",
+        f"stack({len(fields)}, " + ", ".join(
+            f"'{f}', {sources[f]}, {f}, _profile_{f}" for f in fields) + ") AS (field, source, value, profile_value)")
+    conflict = ((F.col("source") != "profile") & F.col("profile_value").isNotNull()
+                & F.col("value").isNotNull() & (F.col("value") != F.col("profile_value")))
+    return (stacked.where(conflict).groupBy("field", "source")
+            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("cust_id").alias("customers")))
+
+
 def segment_label_conflicts(hierarchy: DataFrame) -> DataFrame:
     """Codes with two or more distinct labels (a null label counts as one)."""
     label = F.col(SEGMENT_LABEL)
@@ -337,3 +355,9 @@ def profile_derived_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_segment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     hier = read_table(spark, tables_dir, "segment_hierarchy")
     return joins.distinct_lookup(hier, SEGMENT_CODE, SEGMENT_LABEL)
+
+
+def enrichment_priority_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the enrichment's priority rules override a different profile value, per field and
+    winning source, to review the rules."""
+    return priority_conflicts(enrich_customers(*_sources(spark, tables_dir), keep_sources=True))

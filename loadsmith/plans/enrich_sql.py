@@ -18,7 +18,9 @@ j AS (
                 WHEN e.duns_lineage IS NOT NULL THEN 'legal_entity'
                 WHEN p.gu_duns IS NOT NULL THEN 'profile' ELSE 'none' END AS src_gu,
            CASE WHEN a.cus_seg IS NOT NULL THEN 'account'
-                WHEN p.pre_seg_cd IS NOT NULL THEN 'profile' ELSE 'none' END AS src_seg
+                WHEN p.pre_seg_cd IS NOT NULL THEN 'profile' ELSE 'none' END AS src_seg,
+           p.hq_duns AS profile_hq_duns, p.gu_duns AS profile_gu_duns,
+           p.pre_seg_cd AS profile_segment_code
     FROM (SELECT * FROM business_profile WHERE {profile_filter}) p
     LEFT JOIN legal_entities e ON p.cust_id = CAST(e.le_id AS VARCHAR)
     LEFT JOIN accounts a ON p.cust_id = a.naspl
@@ -128,3 +130,15 @@ SELECT m.cust_id,
        CAST(coalesce(b.n, 0) AS BIGINT) AS rows_before, CAST(coalesce(a.n, 0) AS BIGINT) AS rows_after
 FROM moved m LEFT JOIN before_bag b ON b.cust_id = m.cust_id LEFT JOIN after_bag a ON a.cust_id = m.cust_id
 """)
+
+PRIORITY_CONFLICTS = "WITH " + _ENRICHMENT.format(profile_filter="true") + """,
+stacked AS (
+    SELECT cust_id, 'hq_duns' AS field, src_hq AS source, hq_duns AS value, profile_hq_duns AS profile_value FROM enriched
+    UNION ALL SELECT cust_id, 'gu_duns', src_gu, gu_duns, profile_gu_duns FROM enriched
+    UNION ALL SELECT cust_id, 'segment_code', src_seg, segment_code, profile_segment_code FROM enriched
+)
+SELECT field, source, count(*) AS "rows", count(DISTINCT cust_id) AS customers
+FROM stacked
+WHERE source <> 'profile' AND profile_value IS NOT NULL AND value IS NOT NULL AND value <> profile_value
+GROUP BY field, source
+"""

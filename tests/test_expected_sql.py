@@ -48,6 +48,7 @@ CASES = {
     "profile_derived_columns": (enrich.profile_derived_columns, enrich_sql.PROFILE_DERIVED_COLUMNS),
     "distinct_segment_pairs": (enrich.distinct_segment_pairs, enrich_sql.DISTINCT_SEGMENT_PAIRS),
     "refresh_diff": (enrich.refresh_diff, enrich_sql.REFRESH_DIFF),
+    "enrichment_priority_conflicts": (enrich.enrichment_priority_conflicts, enrich_sql.PRIORITY_CONFLICTS),
     "recorded_run_summary": (suites.recorded_run_summary, suites_sql.RUN_SUMMARY),
     "latest_case_outcomes": (suites.latest_case_outcomes, suites_sql.LATEST_CASE_OUTCOMES),
     "flaky_test_cases": (suites.flaky_test_cases, suites_sql.FLAKY_CASES),
