@@ -82,13 +82,6 @@ def replay_final(resolved: DataFrame) -> DataFrame:
     return replay_with_validity(resolved).where(F.col("valid_until").isNull()).select(*TARGET_COLUMNS)
 
 
-def replay_states(resolved: DataFrame, last_batch: int) -> DataFrame:
-    """Every intermediate target up to ``last_batch``: one row per (snapshot_batch, target row)."""
-    until = F.coalesce(F.col("valid_until"), F.lit(last_batch + 1)) - 1
-    return replay_with_validity(resolved).select(
-        *TARGET_COLUMNS, F.explode(F.sequence(F.col("batch_id"), until)).alias("snapshot_batch"))
-
-
 def advance_validity(current: DataFrame, resolved: DataFrame, first_batch: int) -> DataFrame:
     """Rows of the current target (acting as a batch just before ``first_batch``) and of newly
     resolved batches, each with the batch that replaces it (``valid_until``, null when none
