@@ -285,3 +285,21 @@ def test_a_load_after_a_stopped_repoint_starts_from_the_newest_version(spark, sf
     out = feed_jobs.apply_batch_once(spark, feed, dims, table, root, 2)
     expected = fp.batch_upsert(spark.read.parquet(path), feed.where("batch_id = 2"), dims)
     assert sorted(map(repr, out.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_dry_run_analyses_without_running(spark, sf001):
+    session = _session(spark, sf001)
+    cases = {
+        "select * from departments": (True, 5),
+        "with a as (select 1 x) select * from a": (True, 1),
+        "values (1, 2)": (True, 2),
+        "select * from nope": (False, None),
+        "insert into nonexistent select 1": (False, None),
+        "create table dry_run_ctas as select * from departments": (True, 0),
+        "create or replace temp view dry_v as select * from departments": (True, 0),
+        "select * from dry_v": (True, 5),
+        "selec 1": (False, None),
+    }
+    for statement, expected in cases.items():
+        assert suites.analyse_statement(session, statement) == expected, statement
+    assert not spark.catalog.tableExists("dry_run_ctas")  # analysed, never run
