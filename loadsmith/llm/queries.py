@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsmith.config import checkpoint_root
-from loadsmith.llm import (decontamination, fingerprints, language_model, licenses, pieces, secrets, similar_documents,
-                           toxicity, url_filter)
+from loadsmith.llm import (decontamination, fingerprints, language_model, licenses, pieces, repeats, secrets,
+                           similar_documents, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -109,3 +109,11 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.scored(documents, model, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has too."""
+    found = repeats.without_repeats(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
