@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadsmith.config import checkpoint_root
 from loadsmith.functions.scalar import cast_to_string
 
 # Largest lookup side broadcast to every task: rows, and bytes as serialised JSON text.
@@ -18,18 +19,13 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows.  Stops reading after ``limit + 1`` rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def proven_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                  max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows taking at most ``max_bytes`` (measured as
-    JSON text).  One small job that reads no more than ``max_rows + 1`` rows."""
+    JSON text).  One aggregation: each task sends a single row with its count and bytes."""
     size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))),
                       F.lit(0))
-    rows, nbytes = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    rows, nbytes = df.agg(F.count(F.lit(1)), size).first()
     return rows <= max_rows and nbytes <= max_bytes
 
 
@@ -74,68 +70,51 @@ def left_join_cast_key(left: DataFrame, right: DataFrame, left_key: str, right_k
 
 def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left outer join on one key; several right rows per key multiply the left row.  When the
-    two sides share no column name, a right-side key holding many rows is split over a grid of
+    two sides share no column name, a right-side key holding many rows is split over several
     tasks (``skew_safe_left_join``)."""
     if not set(left.columns) & set(right.columns):
         return skew_safe_left_join(left, right, left_key, right_key)
     return left.join(right, left[left_key] == right[right_key], "left")
 
 
-# A join key with at least this many rows on the right side is split over a grid of tasks.
+# A join key with at least this many rows on the right side is split over several tasks.
 HOT_KEY_ROWS = 1_000_000
-# Hot keys are few by construction (rows / HOT_KEY_ROWS); more than this falls back to a plain join.
-MAX_HOT_KEYS = 10_000
-# Each hot key's rows are spread over GRID x GRID join cells.
-GRID = 8
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
-    """Keys with at least ``min_rows`` rows (a map-side combined count; at most ``limit + 1``
-    keys come back to the driver).  A relation with fewer rows than that has none, which a
-    read of at most ``min_rows`` rows shows without the count."""
-    keyed = df.where(F.col(key).isNotNull())
-    if keyed.limit(min_rows).count() < min_rows:
-        return []
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") >= min_rows).select(key).limit(limit + 1).collect()]
 
 
-def _grid_cells(df: DataFrame, own: str, other: str, grid: int) -> DataFrame:
-    """Identical rows folded into one with their multiplicity, each placed in one grid row
-    (``own``, by hash) and copied across all grid columns (``other``)."""
-    folded = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(f"_m{own}"))
-    cell = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(grid)).cast("int")
-    return (folded.withColumn(f"_c{own}{own}", cell)
-            .withColumn(f"_c{own}{other}", F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))))
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with at least ``min_rows`` rows, as ``_hot_key`` and ``_hot_rows`` (a map-side combined
+    count).  There are at most ``rows / min_rows`` of them; the list is written once, so using
+    it several times does not count again."""
+    checkpoint_root(df.sparkSession)
+    return (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key"))
+            .agg(F.count(F.lit(1)).alias("_hot_rows")).where(F.col("_hot_rows") >= min_rows).checkpoint())
 
 
 def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                        hot_rows: int = HOT_KEY_ROWS, grid: int = GRID) -> DataFrame:
+                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``left`` left-joined to ``right`` on one key, safe when one right-side key holds a large
     share of all rows.  The two sides must have no column name in common.
 
-    Keys with at least ``hot_rows`` rows on the right are joined apart: identical rows on each
-    side are folded into one with a count (so a pile of copies costs one row), each side's rows
-    are hashed into one of ``grid`` slots and copied across the other side's slots, and each of
-    the ``grid`` x ``grid`` cells joins its share; the copies are restored afterwards.  A hot
-    key always has right rows, so for it the outer join is an inner join.  Other keys, null
-    keys and the case without hot keys take the plain shuffle join, where adaptive execution
-    still splits a hot key on the left.
+    The rows of a key with at least ``hot_rows`` rows on the right are dealt to slots, one for
+    every ``hot_rows`` of them, and the left rows of that key are copied to all its slots; every
+    pair still meets exactly once.  A left row that finds its slot empty is dropped there, since
+    a hot key has right rows in other slots.  Adaptive execution splits keys that are hot on the
+    left, and left rows with a null key are spread over slots of their own.
     """
-    plain_cond = F.col(left_key) == F.col(right_key)
-    hot = hot_keys(right, right_key, hot_rows)
-    if not hot or len(hot) > MAX_HOT_KEYS:
-        return left.join(right, plain_cond, "left")
-    hot_left = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
-    hot_right = F.coalesce(F.col(right_key).isin(hot), F.lit(False))
-    cold = left.where(~hot_left).join(right.where(~hot_right), plain_cond, "left")
-    lc = _grid_cells(left.where(hot_left), "l", "r", grid)
-    rc = _grid_cells(right.where(hot_right), "r", "l", grid)
-    cond = plain_cond & (F.col("_cll") == F.col("_crl")) & (F.col("_clr") == F.col("_crr"))
-    split = (lc.join(rc, cond, "inner")
-             .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), (F.col("_ml") * F.col("_mr")).cast("int"))))
-             .select(*[F.col(f"`{c}`") for c in left.columns + right.columns]))
-    return cold.unionByName(split)
+    if right.count() < hot_rows:
+        return left.join(right, F.col(left_key) == F.col(right_key), "left")
+    hot = bounded_broadcast(hot_keys(right, right_key, hot_rows).select(
+        "_hot_key", F.ceil(F.col("_hot_rows") / hot_rows).alias("_slots")))
+    spread = F.pmod(F.monotonically_increasing_id(), F.coalesce("_slots", F.lit(1)))
+    dealt = (right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
+             .withColumn("_right_slot", spread).drop("_hot_key", "_slots"))
+    slots = F.when(F.col(left_key).isNull(), F.array(F.pmod(F.monotonically_increasing_id(), F.lit(1024)))).otherwise(
+        F.sequence(F.lit(0).cast("bigint"), F.coalesce("_slots", F.lit(1)).cast("bigint") - 1))
+    copied = (left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
+              .withColumn("_left_slot", F.explode(slots)))
+    joined = copied.join(dealt, (F.col(left_key) == F.col(right_key)) & (F.col("_left_slot") == F.col("_right_slot")), "left")
+    return (joined.where(F.col("_slots").isNull() | F.col("_right_slot").isNotNull())
+            .select(*[F.col(f"`{c}`") for c in left.columns + right.columns]))
 
 
 def distinct_lookup(lookup: DataFrame, code: str, label: str) -> DataFrame:

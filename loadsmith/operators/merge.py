@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadsmith.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys, left_anti_join
+from loadsmith.operators.joins import HOT_KEY_ROWS, bounded_broadcast, hot_keys, left_anti_join
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -95,21 +95,26 @@ def _time_buckets(rows: DataFrame, key: str, time_col: str, bucket_seconds: int,
 
     Ordinary keys are cut into fixed slices of ``bucket_seconds``.  Keys with at least
     ``hot_rows`` rows are cut at approximate quantiles of their times instead, into about
-    ``hot_buckets`` slices of similar size, so even a key holding a third of all rows, all on
-    one day, spreads over that many tasks.  The quantiles of the few hot keys are broadcast.
+    ``hot_buckets`` slices of similar size, or more if the largest key has more than that many
+    times ``hot_rows``, so even a key holding a third of all rows, all on one day, spreads over
+    many tasks.
     """
     micros = F.unix_micros(F.col(time_col))
     fixed = F.floor(F.unix_seconds(F.col(time_col)) / bucket_seconds)
+    if rows.count() < hot_rows:
+        return rows.withColumn("_bucket", fixed)
     hot = hot_keys(rows, key, hot_rows)
-    if not hot or len(hot) > MAX_HOT_KEYS:
+    largest = hot.agg(F.max("_hot_rows")).first()[0]
+    if largest is None:
         return rows.withColumn("_bucket", fixed)
-    fractions = [i / hot_buckets for i in range(1, hot_buckets)]
-    cuts = (rows.where(F.col(key).isin(hot)).groupBy(F.col(key).alias("_hk"))
+    slices = min(max(hot_buckets, largest // hot_rows), 10_000)
+    fractions = [i / slices for i in range(1, slices)]
+    cuts = (rows.join(bounded_broadcast(hot), F.col(key) == F.col("_hot_key")).groupBy("_hot_key")
             .agg(F.percentile_approx(micros, fractions, 10_000).alias("_cuts")))
-    with_cuts = rows.join(F.broadcast(cuts), F.col(key) == F.col("_hk"), "left")
+    with_cuts = rows.join(bounded_broadcast(cuts), F.col(key) == F.col("_hot_key"), "left")
     position = F.size(F.filter(F.col("_cuts"), lambda c: c <= micros))
     bucket = F.when(F.col("_cuts").isNull(), fixed).when(micros.isNull(), F.lit(None)).otherwise(position)
-    return with_cuts.withColumn("_bucket", bucket.cast("bigint")).drop("_hk", "_cuts")
+    return with_cuts.withColumn("_bucket", bucket.cast("bigint")).drop("_hot_key", "_cuts")
 
 
 def type2_history(rows: DataFrame, key: str, time_col: str, order: list[str],

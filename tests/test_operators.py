@@ -218,11 +218,17 @@ def test_skew_safe_left_join_equals_the_plain_join_with_a_hot_key_and_copies(spa
     right = spark.createDataFrame(
         [("h", "r1")] * 5 + [("h", "r2"), ("h", None), ("c", "r3"), (None, "r4")], "rk string, rv string")
     plain = left.join(right, F.col("lk") == F.col("rk"), "left")
-    salted = joins.skew_safe_left_join(left, right, "lk", "rk", hot_rows=3, grid=3)
+    salted = joins.skew_safe_left_join(left, right, "lk", "rk", hot_rows=3)
     assert rows(salted) == rows(plain)
     assert salted.count() == 3 * 7 + 1 + 1 + 1
 
 
+def test_skew_safe_left_join_starts_returning_rows_of_a_key_with_billions_of_pairs(spark):
+    left = spark.range(60_000).select(F.lit("h").alias("lk"))
+    right = spark.range(60_000).select(F.lit("h").alias("rk"))
+    assert joins.skew_safe_left_join(left, right, "lk", "rk", hot_rows=10_000).limit(5).count() == 5
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_skew_safe_left_join_on_the_account_table(spark, data_dir, scale):
     import os
@@ -230,8 +236,8 @@ def test_skew_safe_left_join_on_the_account_table(spark, data_dir, scale):
     profile = spark.read.parquet(f"{tables_dir}/business_profile.parquet")
     accounts = spark.read.parquet(f"{tables_dir}/accounts.parquet")
     plain = profile.join(accounts, F.col("cust_id") == F.col("naspl"), "left")
-    split = joins.skew_safe_left_join(profile, accounts, "cust_id", "naspl", hot_rows=2, grid=4)
-    assert joins.hot_keys(accounts, "naspl", 2)
+    split = joins.skew_safe_left_join(profile, accounts, "cust_id", "naspl", hot_rows=2)
+    assert joins.hot_keys(accounts, "naspl", 2).count() > 0
     assert rows(split) == rows(plain)
 
 
@@ -243,7 +249,7 @@ def test_type2_history_with_hot_students_cut_at_quantiles(spark, data_dir, scale
     from oracle import compare, duckdb_rows
     tables_dir = os.path.join(data_dir, scale)
     feed = spark.read.parquet(f"{tables_dir}/student_feed.parquet")
-    assert joins.hot_keys(feed, "st_id", 100)  # the test id re-sent in every batch
+    assert joins.hot_keys(feed, "st_id", 100).count() > 0  # the test id re-sent in every batch
     out = merge.type2_history(feed, "st_id", "updated_at",
                               ["updated_at", "batch_id", "name", "department", "email"],
                               ["name", "department", "email"], hot_rows=100, hot_buckets=16)
