@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +75,22 @@ def _distinct_pairs(seeds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np
 _KEYS = "doc_id long, text_key long"
 
 
+def _range_starts(groups: int) -> np.ndarray:
+    """The hashes at which each of `groups` equal ranges begins, and the end of the last."""
+    width = (1 << 64) // groups
+    return np.array([i * width for i in range(groups)] + [(1 << 64) - 1], np.uint64)
+
+
+def _short(seeds: np.ndarray) -> bytes:
+    """The last 48 bits of each seed.  Seeds are told apart within a range of hashes, and the number
+    of ranges grows with the input, so these are enough; a chance match only costs a comparison."""
+    return seeds.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _long(short: bytes) -> np.ndarray:
+    return np.pad(np.frombuffer(short, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view("<u8").ravel()
+
+
 def _send_seeds(groups: int):
     """Per block: seeds that several of its documents have (known), and one of each to compare."""
     def send(batches):
@@ -88,16 +105,14 @@ def _send_seeds(groups: int):
             cuts = np.searchsorted(rows[again][order], np.arange(batch.num_rows + 1))
             known = seeds[again][order]
             for row in np.flatnonzero(np.diff(cuts)):
-                out.append((int(keys[row]) % groups, int(ids[row]), int(keys[row]), known[cuts[row]:cuts[row + 1]].tobytes(), None, None))
+                out.append((int(keys[row]) % groups, int(ids[row]), int(keys[row]), _short(known[cuts[row]:cuts[row + 1]]), None, None))
             seeds, rows = seeds[first], rows[first].astype(np.uint16)
-            group = (seeds >> np.uint64(40)).astype(np.int64) % groups
-            order = np.argsort(group, kind="stable")
-            cuts = np.searchsorted(group[order], np.arange(groups + 1))
+            cuts = np.searchsorted(seeds, _range_starts(groups))
             owners = np.stack((ids, keys)).astype(np.int64)
             for g in np.flatnonzero(np.diff(cuts)):
-                mine = order[cuts[g]:cuts[g + 1]]
+                mine = slice(cuts[g], cuts[g + 1])
                 used, place = np.unique(rows[mine], return_inverse=True)
-                out.append((int(g), None, None, seeds[mine].tobytes(), place.astype(np.uint16).tobytes(), owners[:, used].tobytes()))
+                out.append((int(g), None, None, _short(seeds[mine]), place.astype(np.uint16).tobytes(), owners[:, used].tobytes()))
             yield _batch(out, _SEEDS)
 
     return send
@@ -122,13 +137,13 @@ def _shared_seeds(table: pa.Table) -> pa.Table:
             continue
         owners = np.frombuffer(row["owners"], np.int64).reshape(2, -1)
         place = np.frombuffer(row["rows"], np.uint16)
-        seeds.append(np.frombuffer(row["seeds"], np.uint64)), ids.append(owners[0][place]), keys.append(owners[1][place])
+        seeds.append(_long(row["seeds"])), ids.append(owners[0][place]), keys.append(owners[1][place])
     if seeds:
         seeds, ids, keys = map(np.concatenate, (seeds, ids, keys))
         order = np.argsort(seeds)
         same = seeds[order][1:] == seeds[order][:-1]
         shared = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-        out += _per_document(ids[shared], keys[shared], seeds[shared])
+        out += [(i, key, _short(np.frombuffer(found, np.uint64))) for i, key, found in _per_document(ids[shared], keys[shared], seeds[shared])]
     return pa.Table.from_batches([_batch(out, _FOUND)])
 
 
@@ -220,12 +235,13 @@ _RUNS = pa.schema([("bucket", pa.int64()), ("doc_id", pa.int64()), ("text_key",
 def _send_suffixes(groups: int):
     """Per block: what repeats within it, and a front-coded run of its distinct suffixes for each group."""
     def send(batches):
+        packer = zstandard.ZstdCompressor(level=3)
         for batch, data, offsets in blocks(batches, "text"):
             at, seeds = anchors(data, offsets)
             rows = np.searchsorted(offsets, at, "right") - 1
-            wanted = [np.frombuffer(b"".join(parts), np.uint64) for parts in batch.column(3).to_pylist()]
+            wanted = [_long(b"".join(parts)) for parts in batch.column(3).to_pylist()]
             pairs = np.concatenate([mix(w + np.uint64(i)) for i, w in enumerate(wanted)]) if wanted else np.zeros(0, np.uint64)
-            shared = np.isin(mix(seeds + rows.astype(np.uint64)), pairs)
+            shared = np.isin(mix((seeds & np.uint64((1 << 48) - 1)) + rows.astype(np.uint64)), pairs)
             at, seeds, rows = at[shared], seeds[shared], rows[shared]
             if not len(at):
                 continue
@@ -252,7 +268,8 @@ def _send_suffixes(groups: int):
                 shared_lengths, rest = front_coded(context[run[cuts[g]:cuts[g + 1]]])
                 held = mine[owner_cuts[g]:owner_cuts[g + 1]]
                 owners = np.stack((group_of[held] - cuts[g], ids[rows[held]], keys[rows[held]], places[held, 0], places[held, 1]))
-                out.append((int(g), None, None, None, shared_lengths.tobytes(), rest, owners.astype(np.int64).tobytes()))
+                planes = owners.astype("<i8").view(np.uint8).reshape(5, -1, 8).transpose(0, 2, 1)
+                out.append((int(g), None, None, None, shared_lengths.tobytes(), packer.compress(rest), packer.compress(planes.tobytes())))
             yield _batch(out, _RUNS)
 
     return send
@@ -261,13 +278,15 @@ def _send_suffixes(groups: int):
 def _repeated_suffixes(table: pa.Table) -> pa.Table:
     """Merge the runs of a group and tell each owner which strings around its anchors came earlier."""
     out, runs, owners = [], [], []
+    unpacker = zstandard.ZstdDecompressor()
     for row in table.select(_RUNS.names[1:]).to_pylist():
         if row["shared"] is None:
             out.append((row["doc_id"], row["text_key"], row["found"]))
             continue
         shared = np.frombuffer(row["shared"], np.uint8)
-        runs.append((decoded(shared, row["rest"]), shared.tolist()))
-        owners.append(np.frombuffer(row["owners"], np.int64).reshape(5, -1))
+        runs.append((decoded(shared, unpacker.decompress(row["rest"])), shared.tolist()))
+        planes = np.frombuffer(unpacker.decompress(row["owners"]), np.uint8).reshape(5, 8, -1)
+        owners.append(np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0])
     if runs:
         order, lengths = merge_runs(runs)
         rank = [np.zeros(len(run[0]), np.int64) for run in runs]
