@@ -336,7 +336,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                .mapInArrow(_send_suffixes(groups), "bucket long, doc_id long, text_key long, found binary, shared binary, rest binary, owners binary")
                .groupBy("bucket").applyInArrow(_repeated_suffixes, f"{_KEYS}, found binary")
                .groupBy("doc_id", "text_key").agg(F.collect_list("found").alias("places")))
-    return texts.join(repeats, ["doc_id", "text_key"], "left").mapInArrow(
+    # Both joins take the same rows, so the texts are shuffled once.
+    marked = known.join(repeats, ["doc_id", "text_key"], "left")
+    unnamed = texts.where("doc_id is null").withColumn("places", F.lit(None).cast("array<binary>"))
+    return marked.union(unnamed).mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 
