@@ -115,7 +115,7 @@ def _rarest_shingles(windows: Windows, documents: DataFrame):
     keys, inverse = np.unique(hashes, return_inverse=True)
     counts = _shingle_counts(documents, keys, np.unique(size).tolist())[inverse]
     order = np.lexsort((offset, counts, window))
-    first = order[np.concatenate(([True], window[order][1:] != window[order][:-1]))]
+    first = order[np.concatenate(([True], window[order][1:] != window[order][:-1]))[:len(order)]]
     first = first[counts[first] > 0]
     return [x[first[np.argsort(hashes[first], kind="stable")]] for x in (hashes, window, offset, size)]
 
