@@ -183,7 +183,7 @@ def _mark(batches, windows: Windows, rarest):
         items: dict[int, set] = {}
         for text, item in zip(texts.tolist(), window.tolist()):
             items.setdefault(text, set()).add(windows.items[item])
-        hits = set(items) | {i for i in range(batch.num_rows) if before_items[i].as_py()}
+        hits = set(items) | {i for i in range(batch.num_rows) if before_runs[i].as_py()}
         run_lists, item_lists = [[]] * batch.num_rows, [[]] * batch.num_rows
         inside = np.cumsum(change)
         for row in hits:
