@@ -30,7 +30,9 @@ from loadsmith.llm.words import HashIndex, blocks, range_hashes, running_hash
 LONG_BYTES = 96
 BLANK = "▁"
 #: Distinct stretches whose ids a task remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
+#: Text searched at once: the search holds some hundred bytes for each byte that is new.
+SEARCH_BYTES = 1 << 20
 
 
 @dataclass
@@ -254,7 +256,7 @@ def with_piece_ids(documents: DataFrame, vocabulary: Vocabulary, ids: str = "pie
 
     def encode(batches):
         encoder = Encoder(shared.value)
-        for batch, data, offsets in blocks(batches, "text"):
+        for batch, data, offsets in blocks(batches, "text", SEARCH_BYTES):
             values, ends = encoder.encode(data, offsets)
             missing = batch.column(batch.schema.get_field_index("text")).is_null()
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()), mask=missing)
