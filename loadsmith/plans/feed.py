@@ -19,7 +19,7 @@ from loadsmith.operators.merge import keyed_diff, newest_per_key, type2_history,
 
 TARGET_COLUMNS = ("st_id", "name", "department_name")
 # A valid student id: "st" and ten digits, exactly.
-STUDENT_ID_PATTERN = r"^st[0-9]{10}$"
+STUDENT_ID_PATTERN = r"^st[0-9]{10}\z"
 
 
 def known_department_ids(departments: DataFrame) -> DataFrame:

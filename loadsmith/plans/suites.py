@@ -82,7 +82,6 @@ def scripts_from_folder(spark: SparkSession, path: str, suite_name: str | None =
 
 
 _COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
-_QUERY_START = {"select", "with", "from", "values", "table", "("}
 _TEMP_VIEW = re.compile(r"^create\s+(or\s+replace\s+)?(global\s+)?temp(orary)?\s+view\b", re.I)
 _TEMP_VIEW_NAME = re.compile(
     r"^create\s+(?:or\s+replace\s+)?(?:global\s+)?temp(?:orary)?\s+view\s+(?:if\s+not\s+exists\s+)?([\w`.]+)",
@@ -91,20 +90,16 @@ _TEMP_VIEW_NAME = re.compile(
 ANALYSIS_THREADS = 8
 
 
-def _first_word(statement: str) -> str:
-    text = _COMMENTS.sub(" ", statement).lstrip()
-    if text.startswith("("):
-        return "("
-    m = re.match(r"[A-Za-z_]+", text)
-    return m.group(0).lower() if m else ""
+def _suite_error(script: Script, no: int, exc: Exception) -> SuiteError:
+    first_line = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+    return SuiteError(f"script {script.file_name}, statement {no}: {first_line}")
 
 
 def _sql(session: SparkSession, script: Script, no: int, statement: str) -> DataFrame:
     try:
         return session.sql(statement)
     except PySparkException as exc:
-        first_line = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        raise SuiteError(f"script {script.file_name}, statement {no}: {first_line}") from exc
+        raise _suite_error(script, no, exc) from exc
 
 
 def script_results(session: SparkSession, script: Script) -> list[tuple[int, DataFrame]]:
@@ -130,12 +125,12 @@ def _conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
 
 def script_union(session: SparkSession, script: Script,
                  schema: T.StructType | None = None) -> DataFrame | None:
-    """A script's query results concatenated by position, names from the first query; cast to
-    ``schema`` when given.  None when the script has no query."""
+    """A script's query results concatenated by position, names from the first query; each is cast
+    to ``schema`` first when given, so text and numbers can meet in a column.  None when the script has no query."""
     frames = [df for _, df in script_results(session, script)]
     if not frames:
         return None
-    return _conform(union_many(frames), schema)
+    return union_many([_conform(df, schema) for df in frames])
 
 
 def run_suite(session: SparkSession, scripts: list[Script],
@@ -229,22 +224,29 @@ def named_result_counts(session: SparkSession, scripts: list[Script]) -> DataFra
     return union_many(frames)
 
 
-def analyse_statement(session: SparkSession, statement: str) -> tuple[bool, int | None]:
-    """(valid, result columns) of one statement, without running a query.
+def _result_columns(session: SparkSession, statement: str) -> int:
+    """How many columns one statement returns, without running it; an error if it is not valid.
 
-    Queries are only analysed.  Temporary-view definitions are executed, since they touch no
-    table and later statements may use the view.  Other commands are checked through EXPLAIN,
-    which parses and analyses them without running them.
+    A statement that can stand in parentheses is a query and is only analysed.  Temporary-view
+    definitions are executed, since they touch no table and later statements may use the view.
+    Everything else is checked through EXPLAIN, which runs nothing.
     """
-    word = _first_word(statement)
+    if _TEMP_VIEW.match(_COMMENTS.sub(" ", statement).strip()):
+        session.sql(statement)
+        return 0
     try:
-        if word in _QUERY_START:
-            return True, len(session.sql(statement).columns)
-        if _TEMP_VIEW.match(_COMMENTS.sub(" ", statement).strip()):
-            session.sql(statement)
-            return True, 0
+        return len(session.sql(f"SELECT * FROM (\n{statement}\n)").columns)
+    except PySparkException:
         plan = session.sql("EXPLAIN " + statement).first()[0]
-        return (not plan.startswith("Error occurred")), (0 if not plan.startswith("Error occurred") else None)
+        if plan.startswith("Error occurred"):
+            raise
+        return 0
+
+
+def analyse_statement(session: SparkSession, statement: str) -> tuple[bool, int | None]:
+    """(valid, result columns) of one statement, without running a query or a command."""
+    try:
+        return True, _result_columns(session, statement)
     except PySparkException:
         return False, None
 
@@ -261,9 +263,22 @@ def dry_run(session: SparkSession, scripts: list[Script]) -> DataFrame:
         T.StructField("valid", T.BooleanType()), T.StructField("result_columns", T.IntegerType())]))
 
 
-def check_suite(session: SparkSession, scripts: list[Script]) -> None:
-    """Raise ``SuiteError`` for the first statement that does not parse or resolve."""
-    run_suite(session, scripts)
+def check_suite(session: SparkSession, scripts: list[Script],
+                schema: T.StructType = RESULT_SCHEMA) -> None:
+    """Raise ``SuiteError`` for the first statement that does not parse or resolve, or whose
+    result has the wrong number of columns.  No query and no command is run, so a statement that
+    needs a table which an earlier command of the suite creates counts as broken."""
+    def check(script: Script) -> None:
+        for no, statement in enumerate(script.statements, start=1):
+            try:
+                columns = _result_columns(session, statement)
+            except PySparkException as exc:
+                raise _suite_error(script, no, exc) from exc
+            if columns not in (0, len(schema.fields)):
+                raise SuiteError(f"script {script.file_name}, statement {no}: {columns} columns, "
+                                 f"expected {len(schema.fields)}")
+
+    _per_script(session, scripts, check)
 
 
 def setup_suite_tables(spark: SparkSession, current: str, current_location: str,
@@ -279,16 +294,12 @@ def persist_suite(session: SparkSession, scripts: list[Script], current: str,
     """Full cycle: check every statement, archive current results to history, empty the current
     table, run all scripts and save their rows as current in one write.
 
-    Nothing is touched when a statement fails to parse or resolve.  When a check reads one of
-    the suite tables, the plans are built again after the reset so it sees the new state;
-    otherwise the checked plans are run as they are.
+    Nothing is touched when a statement fails to parse or resolve.  Each command of the suite
+    runs once, after the reset, so checks that read the suite tables see their new state.
     """
-    results = run_suite(session, scripts)
-    suite_folders = [tables.table_location(session, t).rstrip("/") + "/" for t in (current, history)]
-    reads_suite_tables = any(f.startswith(tuple(suite_folders)) for f in results.inputFiles())
+    check_suite(session, scripts)
     tables.archive_and_reset(session, current, history)
-    if reads_suite_tables:
-        results = run_suite(session, scripts)
+    results = run_suite(session, scripts)
     results.write.insertInto(current)
     session.catalog.refreshTable(current)
     return session.table(current)

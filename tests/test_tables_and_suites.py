@@ -303,3 +303,24 @@ def test_dry_run_analyses_without_running(spark, sf001):
     for statement, expected in cases.items():
         assert suites.analyse_statement(session, statement) == expected, statement
     assert not spark.catalog.tableExists("dry_run_ctas")  # analysed, never run
+
+
+def test_checking_runs_no_command_and_a_run_runs_each_once(spark):
+    from loadsmith import config
+    db = config.fresh_database(spark)
+    spark.sql(f"CREATE TABLE {db}.log (n INT) USING parquet")
+    check = "SELECT 'c' test_case_id, 's' test_scenario, 1 records_count, {} expected_result, 'PASS' test_result, current_timestamp() run_time"
+    inserts = (f"WITH x AS (SELECT 1 n) INSERT INTO {db}.log SELECT n FROM x", f"FROM (SELECT 2 n) INSERT INTO {db}.log SELECT n",
+               f"INSERT INTO {db}.log VALUES (3)")
+    script = suites.Script(1, "a.sql", (*inserts, check.format("'none'"), check.format("0")))
+    assert [suites.analyse_statement(spark, s) for s in script.statements] == [(True, 0)] * 3 + [(True, 6)] * 2
+    assert spark.table(f"{db}.log").count() == 0
+    for name in ("now", "before"):
+        spark.sql(f"CREATE TABLE {db}.{name} ({suites.RESULT_DDL}) USING parquet")
+    broken = suites.Script(2, "b.sql", ("SELEC 1",))
+    with pytest.raises(suites.SuiteError):
+        suites.persist_suite(spark, [script, broken], f"{db}.now", f"{db}.before")
+    assert spark.table(f"{db}.log").count() == 0
+    saved = suites.persist_suite(spark, [script], f"{db}.now", f"{db}.before")
+    assert sorted(r.expected_result for r in saved.collect()) == ["0", "none"]
+    assert sorted(r.n for r in spark.table(f"{db}.log").collect()) == [1, 2, 3]
