@@ -143,7 +143,11 @@ VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("published_at", T.TimestampType()),
     T.StructField("kind", T.StringType()),
 ])
+# kind 'without <batch>': a whole folder from which that batch was withdrawn for good.
 SEGMENTS = "segments"
+WITHOUT = "without "
+# Column of a version folder, beside the table's own, with the batch that loaded each row.
+LOADED_IN = "_loaded_in"
 
 
 def _version_log_path(root: str) -> str:
@@ -179,29 +183,29 @@ def commit_snapshot(spark: SparkSession, table: str, root: str, path: str,
     The version log is written first and is the source of truth: if a run stops between the two
     steps, ``repoint_to_latest`` finishes the job.
     """
-    versions = read_versions(spark, root)
-    version = (versions[-1]["version"] + 1) if versions else 1
-    row = [(version, path, batch_id, dt.datetime.now(dt.timezone.utc), "folder")]
-    small_frame(spark, row, VERSION_LOG_SCHEMA).write.mode("append").parquet(_version_log_path(root))
-    repoint_to_latest(spark, table, root)
-    return version
+    return commit_snapshots(spark, table, root, [(path, batch_id, "folder")])
 
 
-def commit_snapshots(spark: SparkSession, table: str, root: str,
-                     snapshots: list[tuple[str, int | None, str]]) -> int:
+def log_snapshots(spark: SparkSession, root: str, snapshots: list[tuple[str, int | None, str]]) -> int:
     """Record several already-written versions (path, batch_id, kind) as consecutive versions in
-    one log write, then point ``table`` at the newest whole folder.  Returns the last version
-    number."""
+    one log write.  Returns the last version number."""
     versions = read_versions(spark, root)
     first = (versions[-1]["version"] + 1) if versions else 1
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(first + i, path, batch_id, now, kind)
             for i, (path, batch_id, kind) in enumerate(snapshots)]
     small_frame(spark, rows, VERSION_LOG_SCHEMA).write.mode("append").parquet(_version_log_path(root))
-    repoint_to_latest(spark, table, root)
     return first + len(rows) - 1
 
 
+def commit_snapshots(spark: SparkSession, table: str, root: str,
+                     snapshots: list[tuple[str, int | None, str]]) -> int:
+    """``log_snapshots``, then point ``table`` at the newest whole folder."""
+    version = log_snapshots(spark, root, snapshots)
+    repoint_to_latest(spark, table, root)
+    return version
+
+
 def repoint_to_latest(spark: SparkSession, table: str, root: str) -> None:
     """Point ``table`` at the newest logged version (idempotent)."""
     folders = [v for v in read_versions(spark, root) if v["kind"] != SEGMENTS]
@@ -234,15 +238,22 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
         if v["version"] == version:
             if v["kind"] == SEGMENTS:
                 return read_segments(spark, v["path"], v["batch_id"])
-            return spark.read.parquet(v["path"])
+            return spark.read.parquet(v["path"]).drop(LOADED_IN)
     raise ValueError(f"version {version} was never published under {root}")
 
 
-def read_segments(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+def withdrawn_batches(versions: list) -> set[int]:
+    """Batches withdrawn from a target; they are not to be applied again."""
+    return {int(v["kind"][len(WITHOUT):]) for v in versions if (v["kind"] or "").startswith(WITHOUT)}
+
+
+def read_segments(spark: SparkSession, path: str, batch_id: int, keep_batch: bool = False) -> DataFrame:
     """The rows valid after ``batch_id`` in a folder partitioned by valid_until: loaded at or
     before it and not replaced by then.  Partition pruning skips the folders of rows replaced
-    earlier; the batch_id filter is pushed into the Parquet scan."""
+    earlier; the batch_id filter is pushed into the Parquet scan.  ``keep_batch`` adds the batch
+    that loaded each row, as ``LOADED_IN``."""
     seg = spark.read.parquet(path)
     until = F.col("valid_until").cast("bigint")  # inferred from folder names; all-null reads as text
     alive = (F.col("batch_id") <= batch_id) & (until.isNull() | (until > batch_id))
-    return seg.where(alive).drop("batch_id", "valid_until")
+    rows = seg.where(alive).drop("valid_until")
+    return rows.withColumnRenamed("batch_id", LOADED_IN) if keep_batch else rows.drop("batch_id")

@@ -176,7 +176,7 @@ def replay_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_batches(spark: SparkSession, validity: DataFrame, table: str, root: str,
-                    batches: list[int]) -> None:
+                    batches: list[int], label: str | None = None) -> None:
     """Publish one version per batch from validity-stamped rows.
 
     Every row is written once, into a folder partitioned by ``valid_until`` and sorted by
@@ -184,13 +184,14 @@ def publish_batches(spark: SparkSession, validity: DataFrame, table: str, root:
     versions of all batches but the last are logged as reads of that folder.  The last version
     is also written as a whole folder and the table is pointed at it.  The rebalance hint lets
     adaptive execution split a large partition value over several tasks and merge small ones,
-    so each task writes few, reasonably sized files.
+    so each task writes few, reasonably sized files.  ``label`` ends the last folder's name.
     """
     segments = f"{root}/segments_{unique_suffix()}"
     (validity.hint("rebalance", "valid_until").sortWithinPartitions("valid_until", "batch_id")
      .write.partitionBy("valid_until").parquet(segments))
     last = batches[-1]
-    final = tables.stage_snapshot(tables.read_segments(spark, segments, last), root, label=f"b{last}")
+    newest = tables.read_segments(spark, segments, last, keep_batch=True)
+    final = tables.stage_snapshot(newest, root, label=label or f"b{last}")
     tables.commit_snapshots(spark, table, root,
                             [(segments, b, tables.SEGMENTS) for b in batches[:-1]]
                             + [(final, last, "folder")])
@@ -210,7 +211,8 @@ def apply_feed_batches(spark: SparkSession, rows: DataFrame, departments: DataFr
     tables.repoint_to_latest(spark, table, root)
     last = max((v["batch_id"] for v in versions if v["batch_id"] is not None), default=None)
     present = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
-    batches = [b for b in present if last is None or b > last]
+    gone = tables.withdrawn_batches(versions)
+    batches = [b for b in present if (last is None or b > last) and b not in gone]
     if not batches:
         return []
     current = tables.read_current(spark, table).select(*fp.TARGET_COLUMNS)
@@ -225,6 +227,69 @@ def apply_feed_batches(spark: SparkSession, rows: DataFrame, departments: DataFr
     return batches
 
 
+def merge_feed_part(spark: SparkSession, rows: DataFrame, departments: DataFrame, table: str,
+                    root: str, part: str) -> None:
+    """Merge feed rows into the versioned target, whatever batches they belong to, exactly once.
+
+    ``part`` names these rows for good: a part found in the version log is not merged again.
+    Every target row keeps the batch that loaded it, so the result doesn't depend on how batches
+    are cut into parts: rows of one batch stand beside each other, later batches replace earlier
+    ones, and a late part of an old batch never replaces newer rows.  One version is published
+    per batch newer than the target, or a single one when there is none.  Rows of a version
+    published without their batches count as loaded in that version's batch.
+    """
+    tables.repoint_to_latest(spark, table, root)
+    versions = tables.read_versions(spark, root)
+    if any(v["path"].endswith(part) for v in versions):
+        return
+    gone = tables.withdrawn_batches(versions)
+    present = sorted({r[0] for r in rows.select("batch_id").distinct().collect()} - gone)
+    if not present:
+        return
+    merged = fp.resolve_departments(rows.where(F.col("batch_id").isin(present)), departments, keep=("batch_id",))
+    last = max((v["batch_id"] for v in versions if v["batch_id"] is not None), default=None)
+    if versions:
+        newest = [v for v in versions if v["kind"] != tables.SEGMENTS][-1]
+        current = spark.read.parquet(newest["path"])
+        loaded_in = F.col(tables.LOADED_IN) if tables.LOADED_IN in current.columns else F.lit(newest["batch_id"])
+        merged = merged.unionByName(current.select(*fp.TARGET_COLUMNS, loaded_in.cast("bigint").alias("batch_id")))
+    newer = [b for b in present if last is None or b > last]
+    publish_batches(spark, fp.replay_with_validity(merged), table, root, newer or [last], label=part)
+
+
+def withdraw_batch(spark: SparkSession, feed: DataFrame, departments: DataFrame, table: str,
+                   root: str, batch_id: int) -> DataFrame:
+    """Publish the target as if ``batch_id`` had never arrived, all other batches kept.
+
+    What the batch replaced is no longer in the newest version, so the target is computed again
+    from the staged feed, up to the last batch applied.  The version log records the batch as
+    withdrawn: neither a rerun nor a late part applies it, and withdrawing it again does nothing.
+    """
+    tables.repoint_to_latest(spark, table, root)
+    versions = tables.read_versions(spark, root)
+    gone = tables.withdrawn_batches(versions)
+    if batch_id not in gone:
+        last = max(v["batch_id"] for v in versions if v["batch_id"] is not None)
+        left = feed.where((F.col("batch_id") <= last) & ~F.col("batch_id").isin([*gone, batch_id]))
+        rows = fp.replay_with_validity(fp.resolve_departments(left, departments, keep=("batch_id",)))
+        rows = rows.where("valid_until is null").select(*fp.TARGET_COLUMNS, F.col("batch_id").alias(tables.LOADED_IN))
+        path = tables.stage_snapshot(rows, root, label=f"without_b{batch_id}")
+        tables.commit_snapshots(spark, table, root, [(path, last, f"{tables.WITHOUT}{batch_id}")])
+    return tables.read_current(spark, table)
+
+
+#: The delta batch that is known to be faulty.
+FAULTY_BATCH = 12
+
+
+def target_without_faulty_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student target after all batches, with the faulty one withdrawn again."""
+    root = f"{checkpoint_root(spark)}/student_target/{unique_suffix()}"
+    table = f"{fresh_database(spark, 'backout')}.student_target"
+    replay_into(spark, tables_dir, table, root)
+    return withdraw_batch(spark, _feed(spark, tables_dir), _departments(spark, tables_dir), table, root, FAULTY_BATCH)
+
+
 def replay_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the student target from the staged feed, publishing one snapshot per batch, into
     a new table (see ``replay_into``)."""

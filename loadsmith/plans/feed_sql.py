@@ -122,6 +122,16 @@ REPLAYED_TARGET = "WITH RECURSIVE " + REPLAY_STATES + """
 SELECT st_id, name, department_name FROM target WHERE b = (SELECT m FROM last_batch)
 """
 
+TARGET_WITHOUT_FAULTY_BATCH = """
+WITH resolved AS (
+    SELECT f.batch_id, f.st_id, f.name, d.dept_name AS department_name
+    FROM student_feed f JOIN departments d ON d.dept_id = f.department
+    WHERE f.batch_id <> 12
+)
+SELECT st_id, name, department_name FROM resolved r
+WHERE NOT EXISTS (SELECT 1 FROM resolved n WHERE n.st_id = r.st_id AND n.batch_id > r.batch_id)
+"""
+
 LOST_UPDATES = "WITH RECURSIVE " + REPLAY_STATES + """,
 unresolved AS (
     SELECT f.batch_id, f.st_id FROM student_feed f

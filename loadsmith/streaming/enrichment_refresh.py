@@ -4,7 +4,7 @@ Each micro-batch of profile rows is enriched against the static sources (legal e
 accounts, segment hierarchy).  For every cust_id in the micro-batch the table's rows are replaced
 by the enrichment of all that customer's profile rows seen so far: the rows already in the table
 (enrichment of its earlier profile rows) plus those of the new rows.  Each micro-batch is
-published as one snapshot labelled with its epoch, so a replayed epoch is skipped.
+published as one snapshot labelled with its query and epoch, so a replayed epoch is skipped.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadsmith.operators import tables
 from loadsmith.operators.joins import left_anti_join
 from loadsmith.plans.enrich import ENRICHED_COLUMNS, enrich_customers
+from loadsmith.streaming.epochs import epoch_label
 
 
 def refresh_with_profiles(current: DataFrame, profiles: DataFrame, legal_entity: DataFrame,
@@ -39,7 +40,7 @@ def start_enrichment_refresh(spark: SparkSession, landing_dir: str, profile_sche
 
     def each(batch_df: DataFrame, epoch: int) -> None:
         session = batch_df.sparkSession
-        label = f"epoch{epoch}"
+        label = epoch_label(session, checkpoint_dir, epoch)
         tables.repoint_to_latest(session, table, root)
         if any(v["path"].endswith(label) for v in tables.read_versions(session, root)):
             return

@@ -1,10 +1,10 @@
 """Keeping the student target current from a stream of staged feed batches.
 
-Each micro-batch may carry one or more feed batches; they are applied in batch order, one
-snapshot per batch, all written by one job (``apply_feed_batches``).  The snapshot version log
-records the batch each version holds, so a replayed micro-batch (after a restart) skips batches
-already applied: every batch is applied exactly once.  Files are taken oldest first, so batches
-must land in batch order; a batch older than one already applied is ignored.
+Each micro-batch may carry one or more feed batches, or parts of them; they are merged in batch
+order, one snapshot per new batch, all written by one job (``merge_feed_part``).  The version log
+records the query and epoch of each merge, so a micro-batch replayed after a restart changes
+nothing.  Target rows keep their batch: a batch may be spread over several micro-batches, and one
+that arrives late never replaces newer rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loadsmith.plans.feed_jobs import apply_feed_batches
+from loadsmith.plans.feed_jobs import merge_feed_part
+from loadsmith.streaming.epochs import epoch_label
 
 
 def start_feed_upsert(spark: SparkSession, landing_dir: str, feed_schema: T.StructType,
@@ -24,8 +25,9 @@ def start_feed_upsert(spark: SparkSession, landing_dir: str, feed_schema: T.Stru
     stream = (spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir))
 
-    def each(batch_df: DataFrame, _epoch: int) -> None:
-        apply_feed_batches(batch_df.sparkSession, batch_df, departments, table, root)
+    def each(batch_df: DataFrame, epoch: int) -> None:
+        session = batch_df.sparkSession
+        merge_feed_part(session, batch_df, departments, table, root, epoch_label(session, checkpoint_dir, epoch))
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -31,6 +31,7 @@ CASES = {
     "student_history": (feed_jobs.student_history, feed_sql.STUDENT_HISTORY),
     "replay_feed": (feed_jobs.replay_feed, feed_sql.REPLAYED_TARGET),
     "replay_and_publish": (feed_jobs.replay_and_publish, feed_sql.REPLAYED_TARGET),
+    "target_without_faulty_batch": (feed_jobs.target_without_faulty_batch, feed_sql.TARGET_WITHOUT_FAULTY_BATCH),
     "earlier_version": (feed_jobs.earlier_version, feed_sql.FIRST_VERSION),
     "publish_two_batches": (feed_jobs.publish_two_batches, feed_sql.SECOND_PUBLISHED_BATCH),
     "replay_versions": (feed_jobs.replay_versions, feed_sql.REPLAY_VERSION_ROWS),

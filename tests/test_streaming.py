@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from loadsmith.config import fresh_database
 from loadsmith.operators import tables
 from loadsmith.plans import feed as fp
+from loadsmith.plans.enrich import ENRICHED_DDL
 from loadsmith.plans.feed_jobs import TARGET_DDL
-from loadsmith.streaming import feed_ingest, feed_upsert
+from loadsmith.streaming import enrichment_refresh, feed_ingest, feed_upsert
 
 FEED_DDL = "batch_id bigint, st_id string, name string, department bigint"
 
@@ -39,6 +40,39 @@ def test_feed_upsert_applies_each_batch_once_across_restarts(spark, tmp_path):
     assert sorted(r[1] for r in got if r[0] is None) == ["N0", "N1"]
 
 
+def test_parts_of_a_batch_merge_in_any_order(spark, tmp_path):
+    # Made-up feed: batch 1 comes in three parts, the last of them after batch 2.
+    parts = [[(0, "a", "A0", 1), (0, "b", "B0", 1), (0, "c", "C0", 1)],
+             [(1, "a", "A1", 1), (1, "b", "B1", 1)],
+             [(1, "a", "A1 again", 2), (1, None, "N", 1)],
+             [(2, "b", "B2", 1)],
+             [(1, "b", "B1 late", 1), (1, "c", "C1 late", 1)]]
+    dims = spark.createDataFrame([(1, "one"), (2, "two")], "dept_id int, dept_name string")
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "root")
+    table = f"{fresh_database(spark, 'stream')}.target"
+    tables.create_external_table(spark, table, TARGET_DDL, f"{root}/empty")
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, FEED_DDL).write.parquet(f"{landing}/p{i}")
+        feed_upsert.start_feed_upsert(spark, f"{landing}/*", spark.createDataFrame(rows, FEED_DDL).schema, dims,
+                                      table, root, str(tmp_path / "ckpt")).awaitTermination()
+    got = sorted((r["st_id"] or "", r["name"]) for r in tables.read_current(spark, table).collect())
+    assert got == [("", "N"), ("a", "A1"), ("a", "A1 again"), ("b", "B2"), ("c", "C1 late")]
+
+
+def test_enrichment_refresh_goes_on_with_a_new_checkpoint(spark, tmp_path, sf001):
+    le, accounts, hierarchy, profiles = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in (
+        "legal_entities", "accounts", "segment_hierarchy", "business_profile"))
+    root, table = str(tmp_path / "root"), f"{fresh_database(spark, 'stream')}.customers"
+    tables.create_external_table(spark, table, ENRICHED_DDL, f"{root}/empty")
+    ids = [r[0] for r in profiles.select("cust_id").distinct().orderBy("cust_id").limit(2).collect()]
+    for i, cust_id in enumerate(ids):
+        profiles.where(F.col("cust_id") == cust_id).write.parquet(str(tmp_path / f"landing{i}" / "p"))
+        enrichment_refresh.start_enrichment_refresh(
+            spark, str(tmp_path / f"landing{i}" / "*"), profiles.schema, le, accounts, hierarchy, table, root,
+            str(tmp_path / f"ckpt{i}")).awaitTermination()
+    assert {r["cust_id"] for r in tables.read_current(spark, table).select("cust_id").collect()} == set(ids)
+
+
 def test_feed_ingest_stages_every_element_once_across_restarts(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
     os.makedirs(landing)
