@@ -28,6 +28,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadsmith.llm.words import blocks, mix, range_hashes, running_hash
 
@@ -324,7 +325,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     `removed` lists the removed runs as (start, end) in bytes of the UTF-8 text, `kept` is what is
     left, as bytes (a removed run can end within a character).
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # An id that is a long already is passed on as it is: a cast to the same type leaves one of the two
+    # joins below with a renamed column, and Spark then shuffles the texts for each of them.
+    doc_id = F.col("doc_id") if documents.schema["doc_id"].dataType == T.LongType() else F.col("doc_id").cast("long").alias("doc_id")
+    texts = documents.select(doc_id, F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 64 + size // GROUP_BYTES
