@@ -39,6 +39,8 @@ CONTEXT = MATCH + BEFORE
 _PAD = 0xFF     # never part of UTF-8
 #: Text bytes for which seeds and suffixes are dealt to one more group.
 GROUP_BYTES = 16 << 20
+#: Positions whose seeds are compared at once; small enough for a processor's cache.
+STRETCH = 1 << 16
 
 
 def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -56,14 +58,22 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     n = len(data)
     if n < MATCH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    ends = np.repeat(offsets[1:], np.diff(offsets))
-    start = np.arange(n - SEED + 1)
-    hashes = range_hashes(running_hash(data), start, start + SEED)
-    least = _extreme(hashes, BEFORE + 1, np.minimum)                        # for strings starting at 0..n-50
-    least[ends[:len(least)] < np.arange(len(least)) + MATCH] = 0            # those that leave their text
-    around = np.concatenate((np.zeros(BEFORE, np.uint64), least, np.zeros(BEFORE, np.uint64)))
-    at = np.flatnonzero((_extreme(around, BEFORE + 1, np.maximum) == hashes) & (hashes > 0))
-    return at, hashes[at]
+    leaves = np.zeros(n, bool)                  # strings that start here end in another text
+    last = (offsets[1:, None] - np.arange(1, MATCH)).ravel()
+    leaves[last[last >= 0]] = True
+    sums, found = running_hash(data), []
+    for a in range(0, n - SEED + 1, STRETCH):
+        low, end = max(a - BEFORE, 0), min(a + STRETCH, n - SEED + 1)
+        start = np.arange(low, min(end + BEFORE, n - SEED + 1))
+        hashes = range_hashes(sums, start, start + SEED)
+        least = _extreme(hashes, BEFORE + 1, np.minimum)                    # for strings starting at low, low + 1, ...
+        least[leaves[low:low + len(least)]] = 0
+        around = np.concatenate((np.zeros(BEFORE, np.uint64), least, np.zeros(BEFORE, np.uint64)))
+        chosen = (_extreme(around, BEFORE + 1, np.maximum) == hashes) & (hashes > 0)
+        at = np.flatnonzero(chosen[a - low:end - low]) + a - low
+        found.append((at + low, hashes[at]))
+    at, hashes = map(np.concatenate, zip(*found))
+    return at, hashes
 
 
 def _distinct_pairs(seeds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,13 +93,13 @@ def _range_starts(groups: int) -> np.ndarray:
 
 
 def _short(seeds: np.ndarray) -> bytes:
-    """The last 48 bits of each seed.  Seeds are told apart within a range of hashes, and the number
+    """The last 32 bits of each seed.  Seeds are told apart within a range of hashes, and the number
     of ranges grows with the input, so these are enough; a chance match only costs a comparison."""
-    return seeds.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    return seeds.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :4].tobytes()
 
 
 def _long(short: bytes) -> np.ndarray:
-    return np.pad(np.frombuffer(short, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view("<u8").ravel()
+    return np.frombuffer(short, "<u4").astype(np.uint64)
 
 
 def _send_seeds(groups: int):
@@ -225,8 +235,18 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[tuple[in
 
 def _inside(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Bit k is set if the string that starts k bytes before the anchor lies within the text."""
-    start = at[:, None] - np.arange(BEFORE + 1)
-    return ((start >= low[:, None]) & (start + MATCH <= high[:, None])) @ (1 << np.arange(BEFORE + 1))
+    nearest, farthest = np.maximum(at + MATCH - high, 0), np.minimum(at - low, BEFORE)
+    return (2 << farthest) - (1 << nearest)
+
+
+def _surroundings(data: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The 50 bytes from each anchor on, then the 26 before it; what lies outside its text is padding."""
+    padded = np.concatenate((np.full(BEFORE, _PAD, np.uint8), data, np.full(MATCH, _PAD, np.uint8)))
+    around = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[at]
+    edge = np.flatnonzero((at - BEFORE < low) | (at + MATCH > high))
+    place = at[edge, None] + np.arange(-BEFORE, MATCH)
+    around[edge] = np.where((place >= low[edge, None]) & (place < high[edge, None]), around[edge], _PAD)
+    return np.roll(around, -BEFORE, axis=1)
 
 
 _RUNS = pa.schema([("bucket", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("found", pa.binary()),
@@ -242,13 +262,12 @@ def _send_suffixes(groups: int):
             rows = np.searchsorted(offsets, at, "right") - 1
             wanted = [_long(b"".join(parts)) for parts in batch.column(3).to_pylist()]
             pairs = np.concatenate([mix(w + np.uint64(i)) for i, w in enumerate(wanted)]) if wanted else np.zeros(0, np.uint64)
-            shared = np.isin(mix((seeds & np.uint64((1 << 48) - 1)) + rows.astype(np.uint64)), pairs)
+            shared = np.isin(mix((seeds & np.uint64((1 << 32) - 1)) + rows.astype(np.uint64)), pairs)
             at, seeds, rows = at[shared], seeds[shared], rows[shared]
             if not len(at):
                 continue
             low, high = offsets[rows], offsets[rows + 1]
-            place = at[:, None] + np.concatenate((np.arange(MATCH), np.arange(-BEFORE, 0)))
-            context = np.where((place >= low[:, None]) & (place < high[:, None]), data[np.clip(place, 0, len(data) - 1)], _PAD).astype(np.uint8)
+            context = _surroundings(data, at, low, high)
             ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
             columns = np.ascontiguousarray(np.pad(context, ((0, 0), (0, -CONTEXT % 8)))).view(">u8")
             bucket = (seeds >> np.uint64(40)).astype(np.int64) % groups
@@ -300,7 +319,7 @@ def _repeated_suffixes(table: pa.Table) -> pa.Table:
         near = np.concatenate((lengths[1:] >= SEED, [False])) | (lengths >= SEED)
         group = np.cumsum(lengths < SEED)
         at = np.flatnonzero(near)
-        earlier = np.zeros((len(order), BEFORE + 1), np.int64) + first_id[:, None]
+        hit = np.zeros(owner.shape[1], np.int64)    # bit k: the string k bytes before the anchor came earlier
         if len(at):
             strings = np.frombuffer(b"".join(runs[r][0][p] for r, p in (order[i] for i in at)), np.uint8).reshape(-1, CONTEXT)
             text = np.concatenate((strings[:, MATCH:], strings[:, :MATCH]), axis=1).ravel()
@@ -311,8 +330,12 @@ def _repeated_suffixes(table: pa.Table) -> pa.Table:
                 _, same = np.unique(value, return_inverse=True)
                 least = np.full(same.max() + 1, np.iinfo(np.int64).max)
                 np.minimum.at(least, same, first_id[at])
-                earlier[at, k] = least[same]
-        hit = ((earlier[owner[0]] < owner[1][:, None]) @ (1 << np.arange(BEFORE + 1))) & owner[4]
+                earlier = first_id.copy()
+                earlier[at] = least[same]
+                hit |= (earlier[owner[0]] < owner[1]).astype(np.int64) << k
+        else:
+            hit[first_id[owner[0]] < owner[1]] = (2 << BEFORE) - 1
+        hit &= owner[4]
         kept = hit > 0
         places = np.stack((owner[3], hit), axis=1).astype(np.int32)
         out += _per_document(owner[1][kept], owner[2][kept], places[kept])
@@ -329,7 +352,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     # joins below with a renamed column, and Spark then shuffles the texts for each of them.
     doc_id = F.col("doc_id") if documents.schema["doc_id"].dataType == T.LongType() else F.col("doc_id").cast("long").alias("doc_id")
     texts = documents.select(doc_id, F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    # Tells texts apart that share an id; half a hash is enough and halves what each place sends.
+    texts = texts.select("doc_id", F.xxhash64("text").bitwiseAND(0xFFFFFFFF).alias("text_key"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 64 + size // GROUP_BYTES
     known = texts.where("doc_id is not null")
