@@ -39,6 +39,8 @@ CONTEXT = MATCH + BEFORE
 _PAD = 0xFF     # never part of UTF-8
 #: Text bytes for which seeds and suffixes are dealt to one more group.
 GROUP_BYTES = 16 << 20
+#: Text bytes per block: what repeats within a block is sent once, so larger ones shuffle less.
+BLOCK_BYTES = 4 << 20
 #: Positions whose seeds are compared at once; small enough for a processor's cache.
 STRETCH = 1 << 16
 
@@ -105,7 +107,7 @@ def _long(short: bytes) -> np.ndarray:
 def _send_seeds(groups: int):
     """Per block: seeds that several of its documents have (known), and one of each to compare."""
     def send(batches):
-        for batch, data, offsets in blocks(batches, "text"):
+        for batch, data, offsets in blocks(batches, "text", BLOCK_BYTES):
             at, seeds = anchors(data, offsets)
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             seeds, rows = _distinct_pairs(seeds, np.searchsorted(offsets, at, "right") - 1)
@@ -257,7 +259,7 @@ def _send_suffixes(groups: int):
     """Per block: what repeats within it, and a front-coded run of its distinct suffixes for each group."""
     def send(batches):
         packer = zstandard.ZstdCompressor(level=3)
-        for batch, data, offsets in blocks(batches, "text"):
+        for batch, data, offsets in blocks(batches, "text", BLOCK_BYTES):
             at, seeds = anchors(data, offsets)
             rows = np.searchsorted(offsets, at, "right") - 1
             wanted = [_long(b"".join(parts)) for parts in batch.column(3).to_pylist()]

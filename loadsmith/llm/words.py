@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+#: Bytes hashed at once, so that only the result is as long as the block.
+STEP = 1 << 16
 
 _codes = np.arange(256)
 LOWER = np.where((_codes >= 65) & (_codes <= 90), _codes + 32, _codes).astype(np.uint8)
@@ -42,9 +44,9 @@ _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 def _power_table(sign: int, size: int) -> np.ndarray:
     """Powers 0..size-1 of the hash base (sign 1) or of its inverse modulo 2**64 (sign -1)."""
     if len(_powers[sign]) < size:
-        steps = np.full(max(size, BLOCK_BYTES + 1), pow(_BASE, sign, 1 << 64), np.uint64)
+        steps = np.full(max(size * 5 // 4, BLOCK_BYTES + 1), pow(_BASE, sign, 1 << 64), np.uint64)
         steps[0] = 1
-        _powers[sign] = np.multiply.accumulate(steps)
+        _powers[sign] = np.multiply.accumulate(steps, out=steps)
     return _powers[sign][:size]
 
 
@@ -80,7 +82,11 @@ class HashIndex:
 def running_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which the hash of any byte range follows, see range_hashes."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(1, len(data)), out=sums[1:])
+    powers = _power_table(1, len(data))
+    for a in range(0, len(data), STEP):
+        part = sums[a + 1:a + 1 + STEP]
+        np.cumsum(_BYTE_VALUES[data[a:a + STEP]] * powers[a:a + STEP], out=part)
+        part += sums[a]
     return sums
 
 
