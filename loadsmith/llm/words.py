@@ -8,10 +8,12 @@ the UTF-8 text with A-Z lower-cased, each with a 64-bit hash.  Null texts count
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 2 << 20
 #: Bytes hashed at once, so that only the result is as long as the block.
@@ -125,6 +127,21 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str,
             row = end
 
 
+@contextmanager
+def small_batches(spark: SparkSession, limit: int = 2 * BLOCK_BYTES):
+    """Within this context, jobs hand texts to Python in Arrow batches of about `limit` bytes.
+
+    Both sides hold whole batches in memory, and Spark's own limit allows 64 MB for each.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class Words:
     """The words of a block of texts: byte ranges, hashes, and where each text's words begin."""
 
