@@ -34,7 +34,9 @@ BLOCK_WORDS = 2_000_000
 
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of `size` words, whatever text they belong to."""
-    made = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    if len(hashes) < size:
+        return np.zeros(0, np.uint64)
+    made = np.zeros(len(hashes) - size + 1, np.uint64)
     for k in range(size):
         made *= np.uint64(0xD6E8FEB86659FD93)
         made += hashes[k:len(hashes) - size + 1 + k]
