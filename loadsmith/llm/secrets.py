@@ -29,7 +29,7 @@ MIN_ASSIGNED = 6
 #: A web address, a named user or client, or a bare key; told apart by their beginnings.
 WEAK_PATTERN = (r"""https?://[^\s"'<>]{4,}"""
                 r"""|(?i:user|username|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
-                r"""|(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]{0,63}[0-9])(?=[0-9a-z+/]{0,63}[A-Z])[A-Za-z0-9+/]{32,}={0,2}""")
+                r"""|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]{0,63}[0-9])(?=[0-9a-z+/]{0,63}[A-Z])[A-Za-z0-9+/]{32,}={0,2}""")
 KINDS = ["assign", "access", "hex", "key", "identifier", "endpoint"]
 SCOPE = 200
 
