@@ -29,10 +29,14 @@ def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, as learned from the labels."""
+    """Drop documents that are more likely toxic than not, as learned from the labels.
+
+    Without usable labels every score is 0.5, and all documents stay.
+    """
     model = toxicity.train(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     scored = toxicity.with_toxicity(_packed(documents), model)
-    return _unpacked(scored.where("toxicity < 0.5"), documents.columns)
+    has_words = F.coalesce("text", F.lit("")).rlike(r"[^\x09-\x0D\x20]")
+    return _unpacked(scored.where((F.col("toxicity") <= 0.5) | ~has_words), documents.columns)
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
