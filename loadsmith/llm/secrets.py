@@ -4,9 +4,10 @@ Three kinds are reported wherever they occur: `assign` (a value given to a name
 token), `access` (cloud access key ids) and `hex` (long runs of hexadecimal digits).  Three more
 are too common to report alone: `key` (a bare base64-like string), `identifier` (a user or client
 name) and `endpoint` (a web address).  Such a weak candidate is reported only when a complementary
-part starts within `SCOPE` characters of it: a secret for a name or an address, a name or an
-address for a secret.  Texts are cut into cells as wide as the scope, and candidates are joined
-with the parts of their own and the neighbouring cells, so a very long text is no special case.
+part ends or starts within `SCOPE` characters of it: a secret for a name or an address, a name or an
+address for a secret.  Texts are cut into cells as wide as the scope, and both ends of a candidate
+are joined with the facing ends of parts in their own and the next cell, so neither a very long text
+nor a very long part is a special case.
 
 Everything is done by SQL expressions.  Positions are code points, the end exclusive.  Null and
 empty texts have no secrets; a text that occurs in many rows is linked once.
@@ -83,16 +84,24 @@ def with_secrets(documents: DataFrame) -> DataFrame:
                      F.floor(F.col("part.start") / SCOPE).alias("cell")).checkpoint())
     base = parts.where("rank < 3")
     weak = parts.where("rank >= 3").alias("w")
-    others = parts.select("*", F.explode(F.array(*(F.col("cell") + d for d in (-1, 0, 1)))).alias("near")).alias("o")
-    close = F.expr(f"w.text_key = o.text_key AND w.cell = o.near AND w.secret <> o.secret AND abs(w.start - o.start) <= {SCOPE}")
+    # Of two parts, the later one's start faces the earlier one's end.  Parts that overlap need no link:
+    # weak ones never overlap each other, and those that overlap a base span drop out below.
+    edge = lambda after, at, *steps: [F.struct(F.lit(after).alias("after"), F.col(at).alias("at"),
+                                               (F.floor(F.col(at) / SCOPE) + d).alias("near")) for d in steps]
+    edges = weak.select("*", F.explode(F.array(*edge(True, "end", 0), *edge(False, "start", 0))).alias("edge")).alias("w")
+    others = parts.select("text_key", "secret", F.explode(F.array(
+        *edge(True, "start", -1, 0), *edge(False, "end", 0, 1))).alias("edge")).alias("o")
+    close = F.expr("w.text_key = o.text_key AND w.edge.after = o.edge.after AND w.edge.near = o.edge.near AND w.secret <> o.secret "
+                   f"AND if(w.edge.after, o.edge.at - w.edge.at, w.edge.at - o.edge.at) BETWEEN 0 AND {SCOPE}")
+    near = edges.join(others, close, "left_semi").drop("edge")
     inside = base.select("text_key", "start", "end", F.explode(F.sequence("cell", F.floor((F.col("end") - 1) / SCOPE))).alias("cell")).alias("b")
-    spans_cells = weak.join(others, close, "left_semi").select(
+    spans_cells = near.select(
         "*", F.explode(F.sequence("cell", F.floor((F.col("end") - 1) / SCOPE))).alias("covered")).alias("w")
     overlapping = (spans_cells.join(inside, F.expr(
         "w.text_key = b.text_key AND w.covered = b.cell AND w.start < b.end AND b.start < w.end"), "left_semi")
         .select("text_key", "start").distinct())
-    linked = (weak.join(others, close, "left_semi").join(overlapping, ["text_key", "start"], "left_anti")
-              .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end"))).alias("linked_secrets")))
+    linked = (near.join(overlapping, ["text_key", "start"], "left_anti")
+              .groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "rank", "end"))).alias("linked_secrets")))
     return (documents.select("*", _base_spans(text).alias("base_secrets"), F.md5(text).alias("text_key"))
             .join(linked, "text_key", "left").drop("text_key")
             .withColumn("linked_secrets", F.coalesce("linked_secrets", F.array().cast(_SPANS))))
