@@ -5,12 +5,16 @@ is rarest there are aligned with the template: words that occur once in both are
 longest increasing run of anchors is kept, and the gaps between them are aligned in the same way.
 The coverage is the share of the template's words that found a partner.
 
+A template can hold one phrase in braces, such as the name and version of the license.  It must stand
+in the document word for word; the rest is aligned on both sides of it.
+
 Words are lower-cased letters and digits.  A document can hold several licenses, or one several
 times.  Null and empty texts hold none; templates without words are ignored.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -19,23 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from loadsmith.llm.license_texts import NOTICES
 from loadsmith.llm.words import ALPHANUMERIC, Words, blocks, text_bytes
 
 MIN_COVERAGE = 0.8
 
-#: Notices by which a text states its license, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MIT (permission notice)": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
-        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"),
-}
-
 
 def increasing_run(values: list[int]) -> list[int]:
     """Positions of a longest strictly increasing subsequence, by patience sorting."""
@@ -78,8 +70,16 @@ def align(text: list, template: list) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def find_notice(words: list, template: list, min_coverage: float) -> list[tuple[int, int, float]]:
-    """Where a text holds a template: (first word, end, coverage), best first where they overlap."""
+def split_notice(notice: str) -> list[str]:
+    """The text before the phrase in braces, the phrase, and the text after it."""
+    return re.split("[{}]", notice) if re.fullmatch(r"[^{}]*\{[^{}]*\}[^{}]*", notice) else [notice, "", ""]
+
+
+def find_notice(words: list, template: list, min_coverage: float, phrase: slice = slice(0, 0)) -> list[tuple[int, int, float]]:
+    """Where a text holds a template: (first word, end, coverage), best first where they overlap.
+
+    `phrase` is the part of the template that must stand in the text word for word.
+    """
     places: dict = {}
     wanted = set(template)
     for i, word in enumerate(words):
@@ -87,20 +87,33 @@ def find_notice(words: list, template: list, min_coverage: float) -> list[tuple[
             places.setdefault(word, []).append(i)
     spare = max(2, len(template) // 4)
     need = int(np.ceil(min_coverage * len(template) - 1e-9))
-    # At most this many template words are missing, so one of the rarest few must be there.
-    ranked = sorted(set(template), key=lambda w: (len(places.get(w, ())), template.index(w)))
-    tries, missing = [], 0
-    for word in ranked:
-        tries += [i - template.index(word) for i in places.get(word, ())]
-        missing += template.count(word)
-        if missing > len(template) - need:
-            break
     found = []
-    for start in sorted(set(tries)):
-        first = max(0, start - spare)
-        pairs = align(words[first:max(0, start + len(template) + spare)], template)
-        if len(pairs) >= need:
-            found.append((first + pairs[0][0], first + pairs[-1][0] + 1, len(pairs) / len(template)))
+    if phrase.stop > phrase.start:
+        exact = template[phrase]
+        for at in places.get(exact[0], ()):
+            end = at + len(exact)
+            if words[at:end] == exact:
+                first = max(0, at - phrase.start - spare)
+                pairs = [(first + i, j) for i, j in align(words[first:at], template[:phrase.start])]
+                pairs += [(at + k, phrase.start + k) for k in range(len(exact))]
+                pairs += [(end + i, phrase.stop + j) for i, j in align(
+                    words[end:end + len(template) - phrase.stop + spare], template[phrase.stop:])]
+                if len(pairs) >= need:
+                    found.append((pairs[0][0], pairs[-1][0] + 1, len(pairs) / len(template)))
+    else:
+        # At most this many template words are missing, so one of the rarest few must be there.
+        ranked = sorted(set(template), key=lambda w: (len(places.get(w, ())), template.index(w)))
+        tries, missing = [], 0
+        for word in ranked:
+            tries += [i - template.index(word) for i in places.get(word, ())]
+            missing += template.count(word)
+            if missing > len(template) - need:
+                break
+        for start in sorted(set(tries)):
+            first = max(0, start - spare)
+            pairs = align(words[first:max(0, start + len(template) + spare)], template)
+            if len(pairs) >= need:
+                found.append((first + pairs[0][0], first + pairs[-1][0] + 1, len(pairs) / len(template)))
     kept: list[tuple[int, int, float]] = []
     end = -1
     for match in sorted(set(found), key=lambda m: (m[0], -m[2], m[1])):
@@ -115,26 +128,32 @@ def find_notice(words: list, template: list, min_coverage: float) -> list[tuple[
 def license_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """One row (doc_id, license, first_word, end_word, coverage) for each notice in each document."""
     names = [name for name, text in notices.items() if text]
-    words = Words(*text_bytes(pa.array([notices[n] for n in names], pa.string())), ALPHANUMERIC)
-    templates = [(n, words.hashes[a:b]) for n, a, b in zip(names, words.first[:-1], words.first[1:]) if b > a]
+    parts = Words(*text_bytes(pa.array([p for n in names for p in split_notice(notices[n])], pa.string())), ALPHANUMERIC)
+    templates = [(n, parts.hashes[a:d], slice(int(b - a), int(c - a))) for n, a, b, c, d in zip(
+        names, parts.first[:-1:3], parts.first[1::3], parts.first[2::3], parts.first[3::3]) if d > a]
+    vocabulary = np.unique(parts.hashes)
+    # How often each word occurs in each template, and whether its phrase has it.
+    sizes, telling = np.zeros((2, len(templates), len(vocabulary)))
+    for i, (_, template, phrase) in enumerate(templates):
+        np.add.at(sizes[i], np.searchsorted(vocabulary, template), 1)
+        telling[i, np.searchsorted(vocabulary, template[phrase])] = 1
 
     def scan(batches):
         seen = np.zeros(1 << 16, bool)
-        for _, template in templates:
-            seen[(template & np.uint64(0xFFFF)).astype(np.int64)] = True
+        seen[(vocabulary & np.uint64(0xFFFF)).astype(np.int64)] = True
         for batch, data, offsets in blocks(batches, "text"):
             words, rows = Words(data, offsets, ALPHANUMERIC), []
             known = np.flatnonzero(seen[(words.hashes & np.uint64(0xFFFF)).astype(np.int64)])
-            texts = np.searchsorted(words.first, known, "right") - 1
-            for name, template in templates:
-                vocabulary, sizes = np.unique(template, return_counts=True)
-                place = np.minimum(np.searchsorted(vocabulary, words.hashes[known]), len(vocabulary) - 1)
-                here = vocabulary[place] == words.hashes[known]
-                cells = np.unique(texts[here] * len(vocabulary) + place[here])
-                covered = np.bincount(cells // len(vocabulary), sizes[cells % len(vocabulary)], minlength=batch.num_rows)
-                for row in np.flatnonzero(covered >= min_coverage * len(template) - 1e-9):
+            place = np.minimum(np.searchsorted(vocabulary, words.hashes[known]), len(vocabulary) - 1)
+            here = vocabulary[place] == words.hashes[known]
+            texts = np.searchsorted(words.first, known[here], "right") - 1
+            texts, place = np.divmod(np.unique(texts * len(vocabulary) + place[here]), max(len(vocabulary), 1))
+            for i, (name, template, phrase) in enumerate(templates):
+                covered = np.bincount(texts, sizes[i, place], minlength=batch.num_rows)
+                told = np.bincount(texts, telling[i, place], minlength=batch.num_rows) == telling[i].sum()
+                for row in np.flatnonzero(told & (covered >= min_coverage * len(template) - 1e-9)):
                     text = words.hashes[words.first[row]:words.first[row + 1]].tolist()
-                    rows += [(int(row), name, *match) for match in find_notice(text, template.tolist(), min_coverage)]
+                    rows += [(int(row), name, *match) for match in find_notice(text, template.tolist(), min_coverage, phrase)]
             rows.sort(key=lambda r: (r[0], r[2], r[1]))
             columns = list(zip(*rows)) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
