@@ -40,10 +40,13 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one of repeated rows."""
+    """Keep the document with the smallest id of each group of near copies, and one of rows with equal id and text.
+
+    Different texts with one id count as one document: all of them are kept, or none.
+    """
     groups = similar_documents.near_duplicate_groups(documents)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.union(documents.where("doc_id is null")).select(*documents.columns)
 
 
