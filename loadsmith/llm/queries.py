@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsmith.config import checkpoint_root
-from loadsmith.llm import (decontamination, fingerprints, language_model, licenses, pieces, repeats, secrets,
-                           similar_documents, toxicity, url_filter)
+from loadsmith.llm import (decontamination, fingerprints, language_model, licenses, pieces, quality, repeats, search,
+                           secrets, similar_documents, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -117,3 +117,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, word by word."""
+    index = search.build_index(_table(spark, tables_dir, "documents"))
+    return search.search(index, _table(spark, tables_dir, "benchmark").select("item_id", "text"), k=20)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside a held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    described = quality.described_documents(_table(spark, tables_dir, "documents"))
+    model = quality.train(described, _table(spark, tables_dir, "labels").where(~held_out))
+    return quality.with_quality(described, model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
