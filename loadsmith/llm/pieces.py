@@ -33,6 +33,9 @@ BLANK = "▁"
 REMEMBERED = 1 << 18
 #: Text searched at once: the search holds some hundred bytes for each byte that is new.
 SEARCH_BYTES = 1 << 20
+#: Models made by merging pairs score a piece by minus its rank (a whole number), which can't be summed.  As words do, pieces
+#: occur about in inverse proportion to their rank, so minus the logarithm of (this + rank) takes its place.
+RANK_SHIFT = 1000
 
 
 @dataclass
@@ -98,7 +101,10 @@ class Vocabulary:
                 usable[i] = True
         if (byte_ids < 0).any():
             raise ValueError("the vocabulary has no piece for some bytes, so texts could not be restored")
-        return cls(pieces, np.array([model.get_score(i) for i in range(size)]), byte_ids, usable)
+        scores = np.array([model.get_score(i) for i in range(size)])
+        if np.array_equal(scores, np.round(scores)):
+            scores = -np.log(RANK_SHIFT + np.clip(-scores, 0, size))
+        return cls(pieces, scores, byte_ids, usable)
 
 
 def stream_ids(data: bytes, vocabulary: Vocabulary) -> Iterator[list[int]]:
@@ -155,6 +161,8 @@ def _matches(data: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> Iter
 def best_ids(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Ids of every stretch data[bounds[i]:bounds[i + 1]], searched side by side; and their offsets."""
     sizes = np.diff(bounds)
+    if not len(sizes):
+        return np.zeros(0, np.int64), np.zeros(1, np.int64)
     owner_start = np.repeat(bounds[:-1], sizes)
     starts, lengths, pieces = [np.arange(len(data))], [np.ones(len(data), np.int64)], [vocabulary.byte_ids[data]]
     gains = [np.full(len(data), vocabulary.byte_score)]
