@@ -232,6 +232,17 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def read_loaded(spark: SparkSession, table: str, root: str) -> DataFrame:
+    """The newest version of ``table`` with the batch that loaded each row, as ``LOADED_IN``.
+
+    Rows of a version published without their batches count as loaded in that version's batch."""
+    whole = [v for v in read_versions(spark, root) if v["kind"] != SEGMENTS]
+    rows = spark.read.parquet(whole[-1]["path"]) if whole else read_current(spark, table)
+    if LOADED_IN in rows.columns:
+        return rows
+    return rows.withColumn(LOADED_IN, F.lit(whole[-1]["batch_id"] if whole else None).cast("bigint"))
+
+
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     """Read one published version, whichever version the table currently shows."""
     for v in read_versions(spark, root):

@@ -82,16 +82,6 @@ def replay_final(resolved: DataFrame) -> DataFrame:
     return replay_with_validity(resolved).where(F.col("valid_until").isNull()).select(*TARGET_COLUMNS)
 
 
-def advance_validity(current: DataFrame, resolved: DataFrame, first_batch: int) -> DataFrame:
-    """Rows of the current target (acting as a batch just before ``first_batch``) and of newly
-    resolved batches, each with the batch that replaces it (``valid_until``, null when none
-    does): every intermediate target follows from these rows without copying them."""
-    start = F.lit(first_batch - 1).cast("bigint")
-    rows = current.select(*TARGET_COLUMNS, start.alias("batch_id")).unionByName(
-        resolved.select(*TARGET_COLUMNS, "batch_id"))
-    return replay_with_validity(rows)
-
-
 def lost_updates(feed: DataFrame, departments: DataFrame) -> DataFrame:
     """Delta rows (batch >= 1, non-null id) that did not resolve although their key was already
     in the target, so the old target row stayed.  One row per (batch_id, st_id)."""

@@ -215,15 +215,14 @@ def apply_feed_batches(spark: SparkSession, rows: DataFrame, departments: DataFr
     batches = [b for b in present if (last is None or b > last) and b not in gone]
     if not batches:
         return []
-    current = tables.read_current(spark, table).select(*fp.TARGET_COLUMNS)
+    current = tables.read_loaded(spark, table, root).select(*fp.TARGET_COLUMNS, F.col(tables.LOADED_IN).alias("batch_id"))
+    resolved = fp.resolve_departments(rows.where(F.col("batch_id").isin(batches)), departments, keep=("batch_id",))
     if len(batches) == 1:
         # One batch: a plain upsert (anti join + union) is the cheapest plan.
-        merged = fp.batch_upsert(current, rows.where(F.col("batch_id") == batches[0]), departments)
+        merged = merge.upsert_by_key(current, resolved, "st_id").withColumnRenamed("batch_id", tables.LOADED_IN)
         tables.publish_snapshot(spark, merged, table, root, batch_id=batches[0])
-        return batches
-    new_rows = rows.where(F.col("batch_id").isin(batches))
-    resolved = fp.resolve_departments(new_rows, departments, keep=("batch_id",))
-    publish_batches(spark, fp.advance_validity(current, resolved, batches[0]), table, root, batches)
+    else:
+        publish_batches(spark, fp.replay_with_validity(current.unionByName(resolved)), table, root, batches)
     return batches
 
 
@@ -235,8 +234,7 @@ def merge_feed_part(spark: SparkSession, rows: DataFrame, departments: DataFrame
     Every target row keeps the batch that loaded it, so the result doesn't depend on how batches
     are cut into parts: rows of one batch stand beside each other, later batches replace earlier
     ones, and a late part of an old batch never replaces newer rows.  One version is published
-    per batch newer than the target, or a single one when there is none.  Rows of a version
-    published without their batches count as loaded in that version's batch.
+    per batch newer than the target, or a single one when there is none.
     """
     tables.repoint_to_latest(spark, table, root)
     versions = tables.read_versions(spark, root)
@@ -249,10 +247,8 @@ def merge_feed_part(spark: SparkSession, rows: DataFrame, departments: DataFrame
     merged = fp.resolve_departments(rows.where(F.col("batch_id").isin(present)), departments, keep=("batch_id",))
     last = max((v["batch_id"] for v in versions if v["batch_id"] is not None), default=None)
     if versions:
-        newest = [v for v in versions if v["kind"] != tables.SEGMENTS][-1]
-        current = spark.read.parquet(newest["path"])
-        loaded_in = F.col(tables.LOADED_IN) if tables.LOADED_IN in current.columns else F.lit(newest["batch_id"])
-        merged = merged.unionByName(current.select(*fp.TARGET_COLUMNS, loaded_in.cast("bigint").alias("batch_id")))
+        current = tables.read_loaded(spark, table, root)
+        merged = merged.unionByName(current.select(*fp.TARGET_COLUMNS, F.col(tables.LOADED_IN).alias("batch_id")))
     newer = [b for b in present if last is None or b > last]
     publish_batches(spark, fp.replay_with_validity(merged), table, root, newer or [last], label=part)
 

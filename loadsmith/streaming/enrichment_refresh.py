@@ -1,10 +1,9 @@
 """Keeping the enriched customer table current as profile rows arrive as a stream.
 
 Each micro-batch of profile rows is enriched against the static sources (legal entities,
-accounts, segment hierarchy).  For every cust_id in the micro-batch the table's rows are replaced
-by the enrichment of all that customer's profile rows seen so far: the rows already in the table
-(enrichment of its earlier profile rows) plus those of the new rows.  Each micro-batch is
-published as one snapshot labelled with its query and epoch, so a replayed epoch is skipped.
+accounts, segment hierarchy) and its rows are added, so the table holds the enrichment of all
+profile rows seen so far.  Each micro-batch is published as one snapshot labelled with its query
+and epoch, so a replayed epoch is skipped.
 """
 
 from __future__ import annotations
@@ -14,20 +13,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loadsmith.operators import tables
-from loadsmith.operators.joins import left_anti_join
 from loadsmith.plans.enrich import ENRICHED_COLUMNS, enrich_customers
 from loadsmith.streaming.epochs import epoch_label
 
 
 def refresh_with_profiles(current: DataFrame, profiles: DataFrame, legal_entity: DataFrame,
                           account: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Replace the rows of every cust_id in ``profiles`` by its complete enrichment."""
-    fresh = enrich_customers(profiles, legal_entity, account, hierarchy)
-    current = current.select(*ENRICHED_COLUMNS)
-    keys = profiles.select("cust_id").distinct()
-    earlier = current.join(keys, "cust_id", "left_semi")
-    replacement = earlier.unionByName(fresh)
-    return left_anti_join(current, replacement, "cust_id").unionByName(replacement)
+    """The table with ``profiles`` enriched.  The sources are static and every profile row is
+    enriched by itself, so the rows of a customer's earlier profile rows stay right."""
+    return current.select(*ENRICHED_COLUMNS).unionByName(enrich_customers(profiles, legal_entity, account, hierarchy))
 
 
 def start_enrichment_refresh(spark: SparkSession, landing_dir: str, profile_schema: T.StructType,

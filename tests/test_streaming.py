@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadsmith.config import fresh_database
 from loadsmith.operators import tables
 from loadsmith.plans import feed as fp
+from loadsmith.plans import feed_jobs
 from loadsmith.plans.enrich import ENRICHED_DDL
 from loadsmith.plans.feed_jobs import TARGET_DDL
 from loadsmith.streaming import enrichment_refresh, feed_ingest, feed_upsert
@@ -59,6 +61,22 @@ def test_parts_of_a_batch_merge_in_any_order(spark, tmp_path):
     assert got == [("", "N"), ("a", "A1"), ("a", "A1 again"), ("b", "B2"), ("c", "C1 late")]
 
 
+@pytest.mark.parametrize("together", [True, False])
+def test_late_parts_never_replace_newer_rows_of_batch_loads(spark, tmp_path, together):
+    # Made-up feed: batches 1, 3 and 5 are loaded as batches, then a part of batch 4 arrives.
+    feed = spark.createDataFrame([(1, "a", "A1", 1), (1, "b", "B1", 1), (1, "c", "C1", 1), (3, "a", "A3", 1), (3, "d", "D3", 1),
+                                  (5, "b", "B5", 1)], FEED_DDL)
+    late = spark.createDataFrame([(4, "a", "A4", 1), (4, "b", "B4", 1), (2, "c", "C2", 1), (2, "d", "D2", 1)], FEED_DDL)
+    dims = spark.createDataFrame([(1, "one")], "dept_id int, dept_name string")
+    root, table = str(tmp_path / "root"), f"{fresh_database(spark, 'mixed')}.target"
+    tables.create_external_table(spark, table, TARGET_DDL, f"{root}/empty")
+    for batches in ([[1, 3, 5]] if together else [[1], [3], [5]]):
+        feed_jobs.apply_feed_batches(spark, feed.where(F.col("batch_id").isin(batches)), dims, table, root)
+    feed_jobs.merge_feed_part(spark, late, dims, table, root, "late")
+    got = {r["st_id"]: r["name"] for r in tables.read_current(spark, table).collect()}
+    assert got == {"a": "A4", "b": "B5", "c": "C2", "d": "D3"}
+
+
 def test_enrichment_refresh_goes_on_with_a_new_checkpoint(spark, tmp_path, sf001):
     le, accounts, hierarchy, profiles = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in (
         "legal_entities", "accounts", "segment_hierarchy", "business_profile"))
