@@ -24,6 +24,8 @@ from loadsmith.llm.words import Words, blocks, mix
 
 FEATURE_BITS = 20
 SAMPLE_ROWS = 16_000
+#: Text described at once; the working arrays hold some hundred bytes for each of its bytes.
+READ_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
 
 
 def _labelled_features(batches):
-    for batch, data, offsets in blocks(batches, "text"):
+    for batch, data, offsets in blocks(batches, "text", READ_BYTES):
         features, rows = distinct_features(*occurring_features(Words(data, offsets)))
         ends = np.searchsorted(rows, np.arange(batch.num_rows + 1))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(features, pa.int32()))
@@ -136,7 +138,7 @@ def with_toxicity(documents: DataFrame, model: Model, score: str = "toxicity") -
         model = shared.value
         dense = np.zeros(1 << FEATURE_BITS)
         dense[model.features] = model.weights
-        for batch, data, offsets in blocks(batches, "text"):
+        for batch, data, offsets in blocks(batches, "text", READ_BYTES):
             features, rows = occurring_features(Words(data, offsets))
             weighty = dense[features] != 0      # the others add nothing, however often they occur
             features, rows = distinct_features(features[weighty], rows[weighty])
