@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from loadsmith.plans import enrich, enrich_sql, feed_jobs, feed_sql, suites, suites_sql
+from loadsmith.plans import enrich, enrich_sql, feed_jobs, feed_sql, single_view, suites, suites_sql
 from oracle import compare, duckdb_rows
 
 CASES = {
@@ -50,6 +50,8 @@ CASES = {
     "distinct_segment_pairs": (enrich.distinct_segment_pairs, enrich_sql.DISTINCT_SEGMENT_PAIRS),
     "refresh_diff": (enrich.refresh_diff, enrich_sql.REFRESH_DIFF),
     "enrichment_priority_conflicts": (enrich.enrichment_priority_conflicts, enrich_sql.PRIORITY_CONFLICTS),
+    "save_single_view": (single_view.save_single_view, single_view.SINGLE_VIEW),
+    "near_misses": (single_view.near_misses, single_view.NEAR_MISSES),
     "recorded_run_summary": (suites.recorded_run_summary, suites_sql.RUN_SUMMARY),
     "latest_case_outcomes": (suites.latest_case_outcomes, suites_sql.LATEST_CASE_OUTCOMES),
     "flaky_test_cases": (suites.flaky_test_cases, suites_sql.FLAKY_CASES),
