@@ -324,3 +324,23 @@ def test_checking_runs_no_command_and_a_run_runs_each_once(spark):
     saved = suites.persist_suite(spark, [script], f"{db}.now", f"{db}.before")
     assert sorted(r.expected_result for r in saved.collect()) == ["0", "none"]
     assert sorted(r.n for r in spark.table(f"{db}.log").collect()) == [1, 2, 3]
+
+
+def _check_scripts(n: int, view: str = "") -> list[suites.Script]:
+    """Made-up scripts of two checks each; with a view name, all define that view."""
+    check = "select 'T{}', 's', count(*), '0', 'PASS', current_timestamp() from {}"
+    define = (f"create or replace temp view {view} as select * from range({{}})",) if view else ()
+    return [suites.Script(i, f"c{i}.sql", (*(d.format(i) for d in define), check.format(i, view or f"range({i})"),
+                                           f"select 'U{i}', 's', 1, '0', 'PASS', timestamp'2020-01-01'")) for i in range(n)]
+
+
+def test_a_long_suite_runs_in_blocks_with_one_run_time(spark, monkeypatch):
+    monkeypatch.setattr(suites, "BLOCK_SCRIPTS", 3)
+    results = suites.run_suite(spark, _check_scripts(10), tag_script_id=True)
+    assert results._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 4    # read back, not computed again
+    rows = results.collect()
+    assert sorted((r.script_id, r.records_count) for r in rows if r.test_case_id[0] == "T") == [(i, i) for i in range(10)]
+    assert len({r.run_time for r in rows if r.test_case_id[0] == "T"}) == 1
+    assert {str(r.run_time) for r in rows if r.test_case_id[0] == "U"} == {"2020-01-01 00:00:00"}
+    with pytest.raises(suites.SuiteError):
+        suites.run_suite(spark, [*_check_scripts(10), suites.Script(11, "b.sql", ("SELEC 1",))])
