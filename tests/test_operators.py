@@ -287,3 +287,11 @@ def test_count_trend_flags_jumps_per_case(spark):
     assert got[("T1", days[2])] == (30, 12, True)
     assert got[("T1", days[3])] == (None, 30, False)
     assert got[("T2", days[1])] == (5, 0, True)
+
+
+def test_a_union_of_many_relations_keeps_their_order_and_stays_shallow(spark):
+    from loadsmith.operators.merge import union_many
+    union = union_many([spark.range(i, i + 1).toDF(f"n{i}") for i in range(33)])
+    assert union.columns == ["n0"] and [r[0] for r in union.collect()] == list(range(33))
+    depth = max(len(line) - len(line.lstrip(" :+-")) for line in union._jdf.queryExecution().logical().toString().splitlines())
+    assert depth < 33
