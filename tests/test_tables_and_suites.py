@@ -344,3 +344,15 @@ def test_a_long_suite_runs_in_blocks_with_one_run_time(spark, monkeypatch):
     assert {str(r.run_time) for r in rows if r.test_case_id[0] == "U"} == {"2020-01-01 00:00:00"}
     with pytest.raises(suites.SuiteError):
         suites.run_suite(spark, [*_check_scripts(10), suites.Script(11, "b.sql", ("SELEC 1",))])
+
+
+def test_saving_a_long_suite_keeps_every_row_once(spark, monkeypatch):
+    monkeypatch.setattr(suites, "BLOCK_SCRIPTS", 3)
+    db = fresh_database(spark, "test")
+    for name in ("now", "before"):
+        spark.sql(f"CREATE TABLE {db}.{name} ({suites.RESULT_DDL}) USING parquet")
+    for _ in range(2):
+        saved = suites.persist_suite(spark, _check_scripts(7, view="shared_by_all"), f"{db}.now", f"{db}.before").collect()
+    assert sorted((r.test_case_id, r.records_count) for r in saved) == sorted(
+        [(f"T{i}", i) for i in range(7)] + [(f"U{i}", 1) for i in range(7)])
+    assert spark.table(f"{db}.before").count() == 14
