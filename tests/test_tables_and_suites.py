@@ -356,3 +356,15 @@ def test_saving_a_long_suite_keeps_every_row_once(spark, monkeypatch):
     assert sorted((r.test_case_id, r.records_count) for r in saved) == sorted(
         [(f"T{i}", i) for i in range(7)] + [(f"U{i}", 1) for i in range(7)])
     assert spark.table(f"{db}.before").count() == 14
+
+
+def test_a_finished_cycle_does_not_check_its_suite_again(spark, tmp_path, monkeypatch):
+    db, roots = fresh_database(spark, "test"), [str(tmp_path / k) for k in ("now", "before")]
+    for name, root in zip(("now", "before"), roots):
+        tables.create_external_table(spark, f"{db}.{name}", suites.RESULT_DDL, f"{root}/empty")
+        tables.publish_snapshot(spark, spark.table(f"{db}.{name}"), f"{db}.{name}", root)
+    run = lambda: suites.persist_suite_versioned(spark, _check_scripts(2), "r1", f"{db}.now", roots[0], f"{db}.before", roots[1])
+    run()
+    monkeypatch.setattr(suites, "check_suite", lambda *a: pytest.fail("checked again"))
+    run()
+    assert tables.read_current(spark, f"{db}.now").count() == 4
