@@ -368,3 +368,10 @@ def test_a_finished_cycle_does_not_check_its_suite_again(spark, tmp_path, monkey
     monkeypatch.setattr(suites, "check_suite", lambda *a: pytest.fail("checked again"))
     run()
     assert tables.read_current(spark, f"{db}.now").count() == 4
+
+
+def test_counts_of_many_scripts_are_computed_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(suites, "BLOCK_SCRIPTS", 3)
+    counts = suites.named_result_counts(spark, _check_scripts(8))
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 3     # read back, not computed again
+    assert sorted(map(tuple, counts.collect())) == sorted((f"c{i}", no, 6, 1) for i in range(8) for no in (1, 2))
