@@ -375,3 +375,10 @@ def test_counts_of_many_scripts_are_computed_in_blocks(spark, monkeypatch):
     counts = suites.named_result_counts(spark, _check_scripts(8))
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 3     # read back, not computed again
     assert sorted(map(tuple, counts.collect())) == sorted((f"c{i}", no, 6, 1) for i in range(8) for no in (1, 2))
+
+
+def test_the_plan_of_a_dry_run_does_not_grow_with_the_suite(spark):
+    plans = [suites.dry_run(spark, _check_scripts(n)) for n in (2, 20)]
+    assert [df.count() for df in plans] == [4, 40]
+    assert len({len(df._jdf.queryExecution().analyzed().toString().splitlines()) for df in plans}) == 1
+    assert len(plans[1]._jdf.queryExecution().analyzed().toString()) < 1000
