@@ -58,3 +58,12 @@ def test_search_without_documents_or_queries(spark, documents, no_documents):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert search.search(search.build_index(no_documents), items).isEmpty()
     assert search.search(search.build_index(documents), items.where("false")).isEmpty()
+
+
+def test_a_search_is_over_when_it_returns(spark, documents):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    found = search.search(search.build_index(documents), spark.createDataFrame(ITEMS, "item_id long, text string"), k=3)
+    assert spark.conf.get(setting) == before
+    # Read again with the usual large batches, the index would take much more memory.
+    assert "MapInArrow" not in found._jdf.queryExecution().optimizedPlan().toString()
