@@ -111,3 +111,25 @@ def test_feed_ingest_stages_every_element_once_across_restarts(spark, tmp_path):
     assert staged == [("a", 0, "f1.xml"), ("c", 1, "f2.xml")]
     bad = feed_ingest.quarantined(spark, out).collect()
     assert [(r["file_name"], r["element_no"]) for r in bad] == [("f2.xml", 0)]
+
+
+def test_feed_ingest_takes_many_small_files_at_once(spark, tmp_path, monkeypatch):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    # Made-up feed files of one element each.
+    names = [f"f{i:03d}.xml" for i in range(130)]
+    info = spark.createDataFrame([(n, 0, dt.datetime(2026, 1, 1)) for n in names],
+                                 "file_name string, batch_id long, received_at timestamp")
+
+    def land(some):
+        for name in some:
+            with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+                f.write(f'<students><student id="{name}"><name>A</name></student></students>')
+        query = feed_ingest.start_feed_ingest(spark, landing, info, out, ckpt)
+        query.awaitTermination()
+        return [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+
+    assert land(names[:120]) == [120]
+    monkeypatch.setattr(feed_ingest, "BYTES_PER_TRIGGER", 5 * 70)
+    assert len(land(names[120:])) > 1       # the volume is limited all the same
+    assert sorted(r["st_id"] for r in feed_ingest.staged_records(spark, out).collect()) == names
